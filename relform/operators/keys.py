@@ -35,7 +35,8 @@ def with_row_ids(df: DataFrame, order_by: OrderSpec, id_col: str, start: int | C
 
     ``order_by`` must be a total order (no ties) for the ids to be reproducible.
     ``start`` may be a literal or a scalar Column (e.g. a current maximum + 1).
-    The result is materialized by a checkpoint.
+    The numbered rows are materialized by a checkpoint, so callers that derive
+    several tables from them read the numbered rows instead of recomputing them.
     """
     order = _order_columns(order_by)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -35,6 +35,7 @@ from relform.operators.relations import (
     explode_positions,
     names_joined,
 )
+from relform.plans.tableset import TableSet
 from relform.runtime import scratch_dir
 from relform.sources.sink import stored_counts, write_table_set
 from relform.sources.tables import read_table
@@ -129,33 +130,46 @@ def list_items(base: DataFrame, list_col: str) -> DataFrame:
     return explode_positions(base, "id_titulo", f"{list_col}_items")
 
 
-def build_bridges(base: DataFrame, people: DataFrame, countries: DataFrame, genres: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "titulo_directores": bridge_plain(
+def build_bridges(
+    base: DataFrame, people: DataFrame | None, countries: DataFrame | None, genres: DataFrame | None,
+    only: str | None = None,
+) -> dict[str, DataFrame]:
+    """The four bridges (or just ``only``) between numbered titles and their dimensions."""
+    makers = {
+        "titulo_directores": lambda: bridge_plain(
             list_items(base, "director"), "id_titulo", people, "nombre_completo", "id_persona"),
-        "titulo_actores": bridge_ordinal(
+        "titulo_actores": lambda: bridge_ordinal(
             list_items(base, "cast"), "id_titulo", people, "nombre_completo", "id_persona", "orden_credito"),
-        "titulo_paises": bridge_primary(
+        "titulo_paises": lambda: bridge_primary(
             list_items(base, "country"), "id_titulo", countries, "nombre", "id_pais", "es_primario"),
-        "titulo_generos": bridge_plain(
+        "titulo_generos": lambda: bridge_plain(
             list_items(base, "listed_in"), "id_titulo", genres, "nombre", "id_genero"),
     }
+    names = [only] if only else list(makers)
+    return {n: makers[n]() for n in names}
 
 
-def build_catalog(raw: DataFrame) -> dict[str, DataFrame]:
-    """All ten catalog tables from raw title rows."""
-    base = numbered_base(raw)
-    types, ratings = build_types(base), build_ratings(base)
-    countries, genres, people = build_countries(base), build_genres(base), build_people(base)
-    return {
-        "cat_tipos_contenido": types,
-        "cat_clasificaciones": ratings,
-        "cat_paises": countries,
-        "cat_generos": genres,
-        "personas": people,
-        "titulos": build_titles(base, types, ratings),
-        **build_bridges(base, people, countries, genres),
-    }
+def build_catalog(raw: DataFrame) -> TableSet:
+    """All ten catalog tables from raw title rows, each built on first use."""
+    t: TableSet
+    dims = {"titulo_directores": "personas", "titulo_actores": "personas",
+            "titulo_paises": "cat_paises", "titulo_generos": "cat_generos"}
+
+    def bridge(name: str) -> DataFrame:
+        dim = t[dims[name]]
+        return build_bridges(t["__base"], dim, dim, dim, only=name)[name]
+
+    t = TableSet({
+        "__base": lambda: numbered_base(raw),
+        "cat_tipos_contenido": lambda: build_types(t["__base"]),
+        "cat_clasificaciones": lambda: build_ratings(t["__base"]),
+        "cat_paises": lambda: build_countries(t["__base"]),
+        "cat_generos": lambda: build_genres(t["__base"]),
+        "personas": lambda: build_people(t["__base"]),
+        "titulos": lambda: build_titles(t["__base"], t["cat_tipos_contenido"], t["cat_clasificaciones"]),
+        **{name: (lambda name=name: bridge(name)) for name in BRIDGES},
+    })
+    return t
 
 
 def flat_view(tables: dict[str, DataFrame], keep_id: bool = False) -> DataFrame:
@@ -316,7 +330,7 @@ def split_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("src_line", "list_name", (F.col("p") + 1).cast("int").alias("pos"), "item")
 
 
-def write_catalog(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def write_catalog(spark: SparkSession, tables, out_dir: str) -> dict[str, str]:
     """Write the ten tables, parents before children, overwriting earlier output."""
     return write_table_set(tables, out_dir, CATALOG_TABLES)
 

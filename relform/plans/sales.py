@@ -122,6 +122,8 @@ def build_invoice_items(kept: DataFrame, start: int = 1) -> DataFrame:
 
 
 def build_sales_tables(kept: DataFrame) -> dict[str, DataFrame]:
+    """The five tables from kept lines, which are materialized once for all of them."""
+    kept = materialize(kept)
     countries = build_countries(kept)
     return {
         "countries": countries,

@@ -8,7 +8,8 @@ each micro-batch is applied with ``foreachBatch``:
 * customers are upserted by key, the row with the smallest ``src_line`` winning,
 * dimension values seen are recorded so ids can be assigned over all of them.
 
-Each micro-batch writes only its own folder (``.../batch=<id>``), replacing it if
+Each micro-batch is checkpointed once so the stateful read is not repeated,
+writes only its own folder (``.../batch=<id>``), replacing it if
 the batch is replayed after a failure, and reads only folders of earlier
 batches.  Together with the query checkpoint this makes a restart resume with
 no loss and no repeats.
@@ -27,6 +28,7 @@ from relform.operators.entities import keep_first
 from relform.operators.keys import dim_sorted, with_row_ids
 from relform.plans.encounters import PATIENT_COLUMNS, filled_stays, patient_fields
 from relform.plans.sales import TABLE_COLUMNS, kept_lines, typed_lines
+from relform.runtime import materialize
 from relform.sources.tables import ICU_ROWS, INVOICE_ROWS
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,7 +85,7 @@ def stream_sales_items(
     items_path = f"{sink_dir.rstrip('/')}/invoice_items"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_lines(typed_lines(batch))
+        kept = materialize(kept_lines(typed_lines(batch)))
         start = _max_or_zero(_earlier(spark, items_path, batch_id), "item_id") + 1
         items = with_row_ids(kept, ["src_line"], "item_id", start=start)
         _write_batch(items.select(*TABLE_COLUMNS["invoice_items"], "src_line"), items_path, batch_id)
@@ -104,7 +106,7 @@ def stream_sales_customers(
     root = sink_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_lines(typed_lines(batch))
+        kept = materialize(kept_lines(typed_lines(batch)))
         firsts = keep_first(kept, ["customer_id"], "src_line", ["country"])
         known = _earlier(spark, f"{root}/customers", batch_id)
         if known is not None:
@@ -136,7 +138,7 @@ def stream_icu_patients(
     root = sink_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stays = filled_stays(batch)
+        stays = materialize(filled_stays(batch))
         ins_known = _earlier(spark, f"{root}/insurers", batch_id)
         ins_new = stays.groupBy("admit_source").agg(F.min("src_line").alias("src_line"))
         if ins_known is not None:
