@@ -29,12 +29,19 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Spark compares every parsed field with nullValue, so with nullValue '' a quoted
+# empty field ("") would turn into NULL as well.  The CSV parser hands back the
+# nullValue text for an unquoted empty field only; making it a sentinel keeps the
+# two apart: unquoted empty -> NULL, quoted empty -> ''.
+_NULL_SENTINEL = "\u0000relform:null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": _NULL_SENTINEL,
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
