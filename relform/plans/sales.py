@@ -163,8 +163,13 @@ def redundancy_report(original: DataFrame, tables: dict[str, DataFrame]) -> Data
 
 # ---------------------------------------------------------------- jobs
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Typing starts with a deduplication by src_line, whose shuffle spreads the rows.
+    return read_table(spark, data_dir, "invoice_rows", spread_scan=False)
+
+
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_lines(read_table(spark, data_dir, "invoice_rows"))
+    return typed_lines(_raw(spark, data_dir))
 
 
 def sales_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +177,7 @@ def sales_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(read_table(spark, data_dir, "invoice_rows"))
+    return rejected_lines(_raw(spark, data_dir))
 
 
 def sales_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table; the three flat inputs are read with their declared schemas."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_scan: bool = True) -> DataFrame:
+    """Read one raw table; the three flat inputs are read with their declared schemas.
+
+    Pass ``spread_scan=False`` when the first step is itself a shuffle (such as a
+    deduplication by key), which spreads the rows anyway.
+    """
     reader = spark.read
     if name in DECLARED:
-        return spread(reader.schema(DECLARED[name]).parquet(table_path(data_dir, name)))
+        df = reader.schema(DECLARED[name]).parquet(table_path(data_dir, name))
+        return spread(df) if spread_scan else df
     return reader.parquet(table_path(data_dir, name))
