@@ -24,6 +24,7 @@ from relform.functions.text import birth_date_from_age, days_before
 from relform.operators.entities import keep_first
 from relform.operators.keys import dim_first_seen, with_row_ids
 from relform.operators.relations import fk_lookup
+from relform.plans.tableset import TableSet
 from relform.runtime import scratch_dir
 from relform.sources.literal import literal_table
 from relform.sources.sink import stored_counts, write_table_set
@@ -45,6 +46,8 @@ MEDICATIONS = [
     ("Amoxicilina", "Amoxicilina", "Suspensión"),
 ]
 
+CHILD_TABLES = ("citas_medicas", "ingresos_hospitalarios", "historiales_clinicos", "recetas_medicas",
+                "detalles_recetas")
 ENCOUNTER_TABLES = (
     "cat_especialidades",
     "cat_aseguradoras",
@@ -94,8 +97,13 @@ def build_insurers(stays: DataFrame) -> DataFrame:
     return dim.select("*", F.lit("555-000-0000").alias("telefono_contacto"))
 
 
-def build_rooms(stays: DataFrame) -> DataFrame:
-    dim = dim_first_seen(stays, "unit", "src_line", "id_habitacion", "unit")
+def room_ids(stays: DataFrame) -> DataFrame:
+    """(id_habitacion, unit): filled units numbered by first appearance."""
+    return dim_first_seen(stays, "unit", "src_line", "id_habitacion", "unit")
+
+
+def build_rooms(stays: DataFrame, rooms_by_unit: DataFrame | None = None) -> DataFrame:
+    dim = rooms_by_unit if rooms_by_unit is not None else room_ids(stays)
     return dim.select(
         "id_habitacion",
         F.concat(F.lit("Hab-"), F.col("unit").cast("string")).alias("numero_habitacion"),
@@ -198,25 +206,30 @@ def build_children(numbered: DataFrame, as_of: datetime.datetime) -> dict[str, D
     }
 
 
-def build_encounters(raw: DataFrame, as_of: datetime.datetime | str | None = None) -> dict[str, DataFrame]:
-    """All eleven tables from raw ICU rows."""
+def build_encounters(raw: DataFrame, as_of: datetime.datetime | str | None = None) -> TableSet:
+    """All eleven tables from raw ICU rows, each built on first use."""
     spark = raw.sparkSession
     stays = filled_stays(raw)
-    specialties = build_specialties(stays)
-    insurers = build_insurers(stays)
-    room_dim = dim_first_seen(stays, "unit", "src_line", "id_habitacion", "unit")
-    doctors = build_doctors(stays, specialties)
-    patients = build_patients(stays, insurers)
-    numbered = numbered_stays(stays, patients, doctors, room_dim)
-    return {
-        "cat_especialidades": specialties,
-        "cat_aseguradoras": insurers,
-        "cat_habitaciones": build_rooms(stays),
-        "cat_medicamentos": build_medications(spark),
-        "medicos": doctors.select(*DOCTOR_COLUMNS),
-        "pacientes": patients.select(*PATIENT_COLUMNS),
-        **build_children(numbered, _as_of(as_of)),
-    }
+    when = _as_of(as_of)
+    t: TableSet
+
+    def child(name: str) -> DataFrame:
+        return build_children(t["__numbered"], when)[name]
+
+    t = TableSet({
+        "cat_especialidades": lambda: build_specialties(stays),
+        "cat_aseguradoras": lambda: build_insurers(stays),
+        "__rooms": lambda: room_ids(stays),
+        "cat_habitaciones": lambda: build_rooms(stays, t["__rooms"]),
+        "cat_medicamentos": lambda: build_medications(spark),
+        "__doctors": lambda: build_doctors(stays, t["cat_especialidades"]),
+        "__patients": lambda: build_patients(stays, t["cat_aseguradoras"]),
+        "medicos": lambda: t["__doctors"].select(*DOCTOR_COLUMNS),
+        "pacientes": lambda: t["__patients"].select(*PATIENT_COLUMNS),
+        "__numbered": lambda: numbered_stays(stays, t["__patients"], t["__doctors"], t["__rooms"]),
+        **{name: (lambda name=name: child(name)) for name in CHILD_TABLES},
+    })
+    return t
 
 
 # ---------------------------------------------------------------- jobs

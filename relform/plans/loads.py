@@ -18,7 +18,7 @@ def export_and_load(
     spark: SparkSession, tables: dict[str, DataFrame], order, work_dir: str
 ) -> dict[str, DataFrame]:
     """Export tables as headed CSV, then bulk-load them (parents first) into a store."""
-    fixed = {k: materialize(v) for k, v in tables.items()}
+    fixed = {k: materialize(tables[k]) for k in order}
     paths = write_csv_tables(fixed, f"{work_dir}/csv", order)
     schemas = {k: v.schema for k, v in fixed.items()}
     return bulk_load_ordered(spark, paths, schemas, order, f"{work_dir}/store")
