@@ -20,7 +20,12 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _WS_RUN = WS_CLASS + "+"
-_WS_ENDS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters listed one by one, for trimming without a regular expression.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text values that pandas' CSV reader turns into missing values by default.
 NA_TOKENS = (
@@ -39,7 +44,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode whitespace from both ends; inner text is unchanged."""
-    return F.regexp_replace(_col(c), _WS_ENDS, "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:
@@ -87,15 +92,15 @@ def parse_timestamp_mdy_hm(c: Column | str) -> Column:
     Built from the parsed fields so the result never depends on the session time zone.
     """
     c = _col(c)
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-    ok = c.rlike(pattern)
+    ok = c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$")
+    parts = F.split(c, "[/ :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
+        return F.get(parts, i).cast("int")
 
     return F.when(
         ok,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0)),
     )
 
 

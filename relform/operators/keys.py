@@ -1,7 +1,8 @@
 """Surrogate keys: dense 1-based ids without a single-task window.
 
 A global ``row_number()`` over an unpartitioned window pulls every row into one
-task.  Instead the rows are range-partitioned on the (total) order, sorted inside
+task, so it is used only for frames whose counted size is below a fixed bound.
+Larger frames are range-partitioned on the (total) order, sorted inside
 each partition and checkpointed, so partition contents are fixed even if an
 executor is lost.  Each row's id is its position inside its partition plus the
 number of rows in all earlier partitions.  The per-partition counts form a table
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +32,31 @@ def _order_columns(order_by: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def with_row_ids(df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1) -> DataFrame:
+# Frames up to this many rows are numbered by one sorted task; larger ones by ranges.
+SMALL_ROWS = 1_000_000
+
+
+def with_row_ids(
+    df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1, small_rows: int = SMALL_ROWS
+) -> DataFrame:
     """Add ``id_col`` numbering rows start, start+1, ... in ``order_by`` order.
 
     ``order_by`` must be a total order (no ties) for the ids to be reproducible.
     ``start`` may be a literal or a scalar Column (e.g. a current maximum + 1).
-    The numbered rows are materialized by a checkpoint, so callers that derive
-    several tables from them read the numbered rows instead of recomputing them.
+
+    A frame whose counted size is at most ``small_rows`` (dimensions, most
+    batches) is numbered by one sorted window task: the bound is checked first,
+    so the single task never receives an unbounded input.  The result is cached;
+    it is a deterministic function of its input, so a lost block is recomputed
+    to the same ids.  Larger frames take the range path and are checkpointed.
     """
     order = _order_columns(order_by)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if df.count() <= small_rows:
+        numbered = df.withColumn(
+            id_col, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint")
+        )
+        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = materialize(ranged)
     tagged = fixed.select(
@@ -49,7 +67,6 @@ def with_row_ids(df: DataFrame, order_by: OrderSpec, id_col: str, start: int | C
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFF))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     return (
         tagged.join(F.broadcast(offsets), _PID)

@@ -87,9 +87,13 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+# Title rows carry long descriptions, so fewer of them go to a single numbering task.
+WIDE_ROWS = 200_000
+
+
 def numbered_base(raw: DataFrame, start: int = 1) -> DataFrame:
     """Cleaned keyed rows with ``id_titulo`` by src_line; materialized once."""
-    return with_row_ids(clean_rows(keyed_rows(raw)), ["src_line"], "id_titulo", start=start)
+    return with_row_ids(clean_rows(keyed_rows(raw)), ["src_line"], "id_titulo", start=start, small_rows=WIDE_ROWS)
 
 
 def build_types(base: DataFrame) -> DataFrame:
