@@ -151,6 +151,102 @@ g AS ({_sorted_dim('id_genero', 'nombre', ('listed_in',)).replace('WITH ' + _KEY
 SELECT DISTINCT t.id_titulo, g.id_genero FROM (SELECT id_titulo, unnest(l) AS v FROM t) t JOIN g ON g.nombre = t.v"""
 
 
+def _collapse(x: str) -> str:
+    return f"trim(regexp_replace({x}, '{WS}+', ' ', 'g'))"
+
+
+_DATE = (
+    "coalesce(try_strptime({c}, '%B %d, %Y'), try_strptime({c}, '%b %d, %Y'), "
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({c}, '%Y-%m-%d') END)::DATE"
+)
+
+# Numbered keyed title rows with every cleaned field and the four item lists.
+TITLES_CTE = f"""WITH {_KEYED},
+base AS (
+  SELECT row_number() OVER (ORDER BY src_line) AS id_titulo, src_line,
+    {_strip('show_id')} AS show_id,
+    nullif({_strip('type')}, '') AS type_code,
+    nullif({_strip('rating')}, '') AS rating_code,
+    coalesce({_strip('title')}, 'Sin título') AS titulo,
+    {_DATE.format(c=_collapse('date_added'))} AS fecha_agregado,
+    release_year AS anio_estreno,
+    string_split({_collapse('duration')}, ' ') AS dur,
+    {_strip('description')} AS descripcion,
+    {_items('director')} AS directors, {_items('cast')} AS cast_list,
+    {_items('country')} AS countries, {_items('listed_in')} AS genres
+  FROM keyed),
+types AS (SELECT row_number() OVER (ORDER BY min(src_line)) AS id_tipo, type_code AS nombre_tipo
+          FROM base WHERE type_code IS NOT NULL GROUP BY type_code),
+ratings AS (SELECT row_number() OVER (ORDER BY min(src_line)) AS id_clasificacion, rating_code AS codigo
+            FROM base WHERE rating_code IS NOT NULL GROUP BY rating_code),
+people AS (SELECT row_number() OVER (ORDER BY v) AS id_persona, v AS nombre_completo FROM (
+           SELECT DISTINCT v FROM (SELECT unnest(directors) AS v FROM base UNION ALL SELECT unnest(cast_list) FROM base))),
+pais AS (SELECT row_number() OVER (ORDER BY v) AS id_pais, v AS nombre FROM (SELECT DISTINCT unnest(countries) AS v FROM base)),
+titles AS (
+  SELECT b.id_titulo, b.show_id, t.id_tipo, r.id_clasificacion, b.titulo, b.fecha_agregado, b.anio_estreno,
+    CASE WHEN len(dur) >= 2 AND regexp_full_match(dur[1], '[+-]?[0-9]+') THEN TRY_CAST(dur[1] AS INTEGER) END AS duracion_valor,
+    CASE WHEN len(dur) >= 2 AND regexp_full_match(dur[1], '[+-]?[0-9]+') AND TRY_CAST(dur[1] AS INTEGER) IS NOT NULL THEN
+      CASE WHEN starts_with(lower(dur[2]), 'min') THEN 'min' ELSE upper(dur[2][1]) || lower(dur[2][2:]) END END AS duracion_unidad,
+    b.descripcion
+  FROM base b LEFT JOIN types t ON t.nombre_tipo = b.type_code LEFT JOIN ratings r ON r.codigo = b.rating_code)"""
+
+CATALOG_TITLES_SQL = TITLES_CTE + " SELECT * FROM titles"
+
+TITLE_DIRECTORS_SQL = TITLES_CTE + """
+SELECT DISTINCT b.id_titulo, p.id_persona FROM (SELECT id_titulo, unnest(directors) AS v FROM base) b
+JOIN people p ON p.nombre_completo = b.v"""
+
+TITLE_CAST_SQL = TITLES_CTE + """
+SELECT b.id_titulo, p.id_persona, CAST(min(b.pos) AS INTEGER) AS orden_credito
+FROM (SELECT id_titulo, unnest(cast_list) AS v, generate_subscripts(cast_list, 1) AS pos FROM base) b
+JOIN people p ON p.nombre_completo = b.v GROUP BY ALL"""
+
+TITLE_COUNTRIES_SQL = TITLES_CTE + """
+SELECT b.id_titulo, p.id_pais, min(b.pos) = 1 AS es_primario
+FROM (SELECT id_titulo, unnest(countries) AS v, generate_subscripts(countries, 1) AS pos FROM base) b
+JOIN pais p ON p.nombre = b.v GROUP BY ALL"""
+
+CHECK_NOT_NULL_TITLES_SQL = TITLES_CTE + """
+SELECT 'show_id' AS column_name, count(*) FILTER (WHERE show_id IS NULL) AS n_null FROM titles
+UNION ALL SELECT 'id_tipo', count(*) FILTER (WHERE id_tipo IS NULL) FROM titles
+UNION ALL SELECT 'titulo', count(*) FILTER (WHERE titulo IS NULL) FROM titles
+UNION ALL SELECT 'anio_estreno', count(*) FILTER (WHERE anio_estreno IS NULL) FROM titles"""
+
+CHECK_UNIQUE_SHOW_ID_SQL = TITLES_CTE + """
+SELECT show_id, count(*) AS n_rows FROM titles GROUP BY show_id HAVING count(*) > 1"""
+
+CHECK_DOMAIN_TITLES_SQL = TITLES_CTE + """
+SELECT id_titulo, 'year_range' AS rule FROM titles WHERE NOT (anio_estreno BETWEEN 1888 AND 2100)
+UNION ALL SELECT id_titulo, 'duration_positive' FROM titles WHERE NOT (duracion_valor > 0)
+UNION ALL SELECT id_titulo, 'duration_unit' FROM titles WHERE duracion_unidad NOT IN ('min', 'Season', 'Seasons')
+UNION ALL SELECT id_titulo, 'title_length' FROM titles WHERE length(titulo) > 300
+UNION ALL SELECT id_titulo, 'show_id_length' FROM titles WHERE length(show_id) > 20
+UNION ALL SELECT id_titulo, 'small_int' FROM titles
+  WHERE NOT coalesce(anio_estreno BETWEEN -32768 AND 32767, TRUE) OR NOT coalesce(duracion_valor BETWEEN -32768 AND 32767, TRUE)"""
+
+TYPE_DELETE_BLOCKERS_SQL = TITLES_CTE + """
+SELECT 'type' AS dimension, t.id_tipo AS id, count(x.id_titulo) AS n_titles, count(x.id_titulo) = 0 AS deletable
+FROM types t LEFT JOIN titles x ON x.id_tipo = t.id_tipo GROUP BY ALL
+UNION ALL
+SELECT 'rating', r.id_clasificacion, count(x.id_titulo), count(x.id_titulo) = 0
+FROM ratings r LEFT JOIN titles x ON x.id_clasificacion = r.id_clasificacion GROUP BY ALL"""
+
+CHECK_CREDIT_REFERENCES_SQL = TITLES_CTE + f""",
+c AS (SELECT credit_id, {_strip('show_id')} AS sid, {_strip('person_name')} AS pname FROM manual_credits),
+flags AS (SELECT credit_id,
+  EXISTS (SELECT 1 FROM titles t WHERE t.show_id = c.sid) AS has_title,
+  EXISTS (SELECT 1 FROM people p WHERE p.nombre_completo = c.pname) AS has_person FROM c)
+SELECT credit_id, CASE WHEN NOT has_title AND NOT has_person THEN 'both' WHEN NOT has_title THEN 'title' ELSE 'person' END AS missing
+FROM flags WHERE NOT (has_title AND has_person)"""
+
+DETECT_MULTIVALUED_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, coalesce(count(*) FILTER (WHERE contains(\"{c}\", ','))::DOUBLE / nullif(count(\"{c}\"), 0), 0.0) AS comma_share, "
+    f"coalesce(count(*) FILTER (WHERE contains(\"{c}\", ','))::DOUBLE / nullif(count(\"{c}\"), 0), 0.0) > 0.1 AS multivalued FROM title_rows"
+    for c in ("show_id", "type", "title", "director", "cast", "country", "date_added", "rating", "duration",
+              "listed_in", "description")
+)
+
+
 # ---------------------------------------------------------------- encounters
 
 _STAYS = """stays AS (SELECT src_line, patient_id, hospital_id, icu_id,
@@ -229,6 +325,16 @@ def reference_sql() -> dict[str, str]:
         "catalog_ratings": CATALOG_RATINGS_SQL,
         "split_list_items": SPLIT_LIST_ITEMS_SQL,
         "title_genres": TITLE_GENRES_SQL,
+        "catalog_titles": CATALOG_TITLES_SQL,
+        "title_directors": TITLE_DIRECTORS_SQL,
+        "title_cast": TITLE_CAST_SQL,
+        "title_countries": TITLE_COUNTRIES_SQL,
+        "check_not_null_titles": CHECK_NOT_NULL_TITLES_SQL,
+        "check_unique_show_id": CHECK_UNIQUE_SHOW_ID_SQL,
+        "check_domain_titles": CHECK_DOMAIN_TITLES_SQL,
+        "type_delete_blockers": TYPE_DELETE_BLOCKERS_SQL,
+        "check_credit_references": CHECK_CREDIT_REFERENCES_SQL,
+        "detect_multivalued": DETECT_MULTIVALUED_SQL,
         "enc_specialties": ENC_SPECIALTIES_SQL,
         "enc_insurers": ENC_INSURERS_SQL,
         "enc_rooms": ENC_ROOMS_SQL,
