@@ -247,6 +247,122 @@ DETECT_MULTIVALUED_SQL = " UNION ALL ".join(
 )
 
 
+# The catalog's tables and bridges, for the edit jobs.
+CATALOG_CTE = TITLES_CTE + """,
+gen AS (SELECT row_number() OVER (ORDER BY v) AS id_genero, v AS nombre FROM (SELECT DISTINCT unnest(genres) AS v FROM base)),
+dirs AS (SELECT DISTINCT b.id_titulo, p.id_persona FROM (SELECT id_titulo, unnest(directors) AS v FROM base) b
+         JOIN people p ON p.nombre_completo = b.v),
+castb AS (SELECT b.id_titulo, p.id_persona, CAST(min(b.pos) AS INTEGER) AS orden_credito
+          FROM (SELECT id_titulo, unnest(cast_list) AS v, generate_subscripts(cast_list, 1) AS pos FROM base) b
+          JOIN people p ON p.nombre_completo = b.v GROUP BY ALL),
+tpais AS (SELECT b.id_titulo, p.id_pais, min(b.pos) = 1 AS es_primario
+          FROM (SELECT id_titulo, unnest(countries) AS v, generate_subscripts(countries, 1) AS pos FROM base) b
+          JOIN pais p ON p.nombre = b.v GROUP BY ALL),
+tgen AS (SELECT DISTINCT b.id_titulo, g.id_genero FROM (SELECT id_titulo, unnest(genres) AS v FROM base) b
+         JOIN gen g ON g.nombre = b.v)"""
+
+APPLY_MANUAL_CREDITS_SQL = CATALOG_CTE + f""",
+c AS (SELECT credit_id, {_strip('show_id')} AS sid, {_strip('person_name')} AS pname, role, credit_order FROM manual_credits),
+r AS (SELECT c.*, t.id_titulo, p.id_persona FROM c JOIN titles t ON t.show_id = c.sid
+      JOIN people p ON p.nombre_completo = c.pname WHERE c.role IN ('director', 'cast')),
+added AS (SELECT role, id_titulo, id_persona,
+          arg_max(credit_order, credit_id) FILTER (WHERE credit_order IS NOT NULL) AS new_order FROM r GROUP BY ALL),
+existing AS (SELECT 'director' AS role, id_titulo, id_persona, CAST(NULL AS INTEGER) AS old_order FROM dirs
+             UNION ALL SELECT 'cast', id_titulo, id_persona, orden_credito FROM castb)
+SELECT role, id_titulo, id_persona,
+       CAST(CASE WHEN role = 'cast' THEN coalesce(new_order, old_order) END AS INTEGER) AS orden_credito
+FROM existing FULL JOIN added USING (role, id_titulo, id_persona)"""
+
+RENAME_GENRES_CASCADE_SQL = CATALOG_CTE + """,
+r AS (SELECT g.id_genero AS old_id, t.id_genero AS target_id FROM genre_renames x
+      JOIN gen g ON g.nombre = x.old_name LEFT JOIN gen t ON t.nombre = x.new_name WHERE x.old_name <> x.new_name),
+merges AS (SELECT old_id, min(target_id) AS target_id FROM r WHERE target_id IS NOT NULL GROUP BY old_id)
+SELECT DISTINCT tg.id_titulo, coalesce(m.target_id, tg.id_genero) AS id_genero
+FROM tgen tg LEFT JOIN merges m ON m.old_id = tg.id_genero"""
+
+_REMOVED = f"""removed AS (SELECT id_titulo FROM titles
+  WHERE show_id IN (SELECT {_strip('show_id')} FROM title_removals))"""
+
+REMOVE_TITLES_CASCADE_SQL = CATALOG_CTE + ", " + _REMOVED + """
+SELECT 'cat_tipos_contenido' AS table_name, (SELECT count(*) FROM types) AS n_before, (SELECT count(*) FROM types) AS n_after
+UNION ALL SELECT 'cat_clasificaciones', (SELECT count(*) FROM ratings), (SELECT count(*) FROM ratings)
+UNION ALL SELECT 'cat_paises', (SELECT count(*) FROM pais), (SELECT count(*) FROM pais)
+UNION ALL SELECT 'cat_generos', (SELECT count(*) FROM gen), (SELECT count(*) FROM gen)
+UNION ALL SELECT 'personas', (SELECT count(*) FROM people), (SELECT count(*) FROM people)
+UNION ALL SELECT 'titulos', (SELECT count(*) FROM titles),
+  (SELECT count(*) FROM titles WHERE id_titulo NOT IN (SELECT id_titulo FROM removed))
+UNION ALL SELECT 'titulo_directores', (SELECT count(*) FROM dirs),
+  (SELECT count(*) FROM dirs WHERE id_titulo NOT IN (SELECT id_titulo FROM removed))
+UNION ALL SELECT 'titulo_actores', (SELECT count(*) FROM castb),
+  (SELECT count(*) FROM castb WHERE id_titulo NOT IN (SELECT id_titulo FROM removed))
+UNION ALL SELECT 'titulo_paises', (SELECT count(*) FROM tpais),
+  (SELECT count(*) FROM tpais WHERE id_titulo NOT IN (SELECT id_titulo FROM removed))
+UNION ALL SELECT 'titulo_generos', (SELECT count(*) FROM tgen),
+  (SELECT count(*) FROM tgen WHERE id_titulo NOT IN (SELECT id_titulo FROM removed))"""
+
+COMPACT_TITLE_IDS_SQL = TITLES_CTE + ", " + _REMOVED + """
+SELECT id_titulo AS old_id, row_number() OVER (ORDER BY id_titulo) AS new_id
+FROM titles WHERE id_titulo NOT IN (SELECT id_titulo FROM removed)"""
+
+CATALOG_FLAT_VIEW_SQL = CATALOG_CTE + """,
+ld AS (SELECT d.id_titulo, string_agg(DISTINCT p.nombre_completo, ', ' ORDER BY p.nombre_completo) AS v
+       FROM dirs d JOIN people p USING (id_persona) GROUP BY 1),
+lc AS (SELECT d.id_titulo, string_agg(DISTINCT p.nombre_completo, ', ' ORDER BY p.nombre_completo) AS v
+       FROM castb d JOIN people p USING (id_persona) GROUP BY 1),
+lp AS (SELECT d.id_titulo, string_agg(DISTINCT p.nombre, ', ' ORDER BY p.nombre) AS v
+       FROM tpais d JOIN pais p USING (id_pais) GROUP BY 1),
+lg AS (SELECT d.id_titulo, string_agg(DISTINCT g.nombre, ', ' ORDER BY g.nombre) AS v
+       FROM tgen d JOIN gen g USING (id_genero) GROUP BY 1)
+SELECT t.show_id, ty.nombre_tipo AS type, t.titulo AS title, ld.v AS director, lc.v AS "cast", lp.v AS country,
+       t.fecha_agregado, t.anio_estreno AS release_year, r.codigo AS rating,
+       CAST(t.duracion_valor AS VARCHAR) || ' ' || t.duracion_unidad AS duration, lg.v AS listed_in,
+       t.descripcion AS description
+FROM titles t JOIN types ty USING (id_tipo) LEFT JOIN ratings r USING (id_clasificacion)
+LEFT JOIN ld USING (id_titulo) LEFT JOIN lc USING (id_titulo) LEFT JOIN lp USING (id_titulo) LEFT JOIN lg USING (id_titulo)"""
+
+SALES_DEPENDENCY_CHECK_SQL = TYPED_LINES_CTE + """
+SELECT 'invoice_no' AS lhs, 'customer_id' AS rhs, count(*) FILTER (WHERE k > 1) AS n_violating_groups,
+       count(*) FILTER (WHERE k > 1) = 0 AS holds, 'partial' AS kind
+  FROM (SELECT invoice_no, count(DISTINCT struct_pack(v := customer_id)) AS k FROM kept GROUP BY ALL)
+UNION ALL SELECT 'invoice_no', 'invoice_date', count(*) FILTER (WHERE k > 1), count(*) FILTER (WHERE k > 1) = 0, 'partial'
+  FROM (SELECT invoice_no, count(DISTINCT struct_pack(v := invoice_date)) AS k FROM kept GROUP BY ALL)
+UNION ALL SELECT 'stock_code', 'description', count(*) FILTER (WHERE k > 1), count(*) FILTER (WHERE k > 1) = 0, 'partial'
+  FROM (SELECT stock_code, count(DISTINCT struct_pack(v := description)) AS k FROM kept GROUP BY ALL)
+UNION ALL SELECT 'customer_id', 'country', count(*) FILTER (WHERE k > 1), count(*) FILTER (WHERE k > 1) = 0, 'transitive'
+  FROM (SELECT customer_id, count(DISTINCT struct_pack(v := country)) AS k FROM kept GROUP BY ALL)
+UNION ALL SELECT 'invoice_no,stock_code', 'quantity', count(*) FILTER (WHERE k > 1), count(*) FILTER (WHERE k > 1) = 0, 'full'
+  FROM (SELECT invoice_no, stock_code, count(DISTINCT struct_pack(v := quantity)) AS k FROM kept GROUP BY ALL)
+UNION ALL SELECT 'invoice_no,stock_code', 'unit_price', count(*) FILTER (WHERE k > 1), count(*) FILTER (WHERE k > 1) = 0, 'full'
+  FROM (SELECT invoice_no, stock_code, count(DISTINCT struct_pack(v := unit_price)) AS k FROM kept GROUP BY ALL)"""
+
+SALES_REDUNDANCY_REPORT_SQL = """WITH """ + TYPED_LINES_CTE[len("WITH "):] + """,
+n AS (SELECT (SELECT count(*) FROM typed) AS orig,
+  (SELECT count(DISTINCT country) FROM kept) AS countries,
+  (SELECT count(DISTINCT customer_id) FROM kept) AS customers,
+  (SELECT count(DISTINCT stock_code) FROM kept) AS products,
+  (SELECT count(DISTINCT invoice_no) FROM kept) AS invoices,
+  (SELECT count(*) FROM kept) AS items),
+per AS (
+  SELECT 'original' AS table_name, orig AS n_rows, 8 AS n_columns FROM n
+  UNION ALL SELECT 'countries', countries, 2 FROM n UNION ALL SELECT 'customers', customers, 2 FROM n
+  UNION ALL SELECT 'products', products, 2 FROM n UNION ALL SELECT 'invoices', invoices, 3 FROM n
+  UNION ALL SELECT 'invoice_items', items, 5 FROM n)
+SELECT table_name, n_rows, n_columns, n_rows * n_columns AS n_cells, CAST(NULL AS DOUBLE) AS reduction_pct FROM per
+UNION ALL
+SELECT 'total', sum(n_rows), NULL, sum(n_rows * n_columns),
+       (1 - sum(n_rows * n_columns) / (SELECT orig * 8 FROM n)) * 100
+FROM per WHERE table_name <> 'original'"""
+
+def _intake_sql() -> str:
+    return """WITH """ + _STAYS + """,
+ins AS (SELECT row_number() OVER (ORDER BY min(src_line)) AS id_aseguradora, source FROM stays GROUP BY source),
+mx AS (SELECT count(DISTINCT patient_id) AS m FROM stays)
+SELECT (SELECT m FROM mx) + row_number() OVER (ORDER BY intake_id) AS id_paciente, first_name AS nombre,
+       last_name AS apellido, birth_date AS fecha_nacimiento, gender AS genero, phone AS telefono, email,
+       ins.id_aseguradora, nss AS nss_seguro
+FROM patient_intake i LEFT JOIN ins ON ins.source = i.insurer_name"""
+
+
 # ---------------------------------------------------------------- encounters
 
 _STAYS = """stays AS (SELECT src_line, patient_id, hospital_id, icu_id,
@@ -335,6 +451,14 @@ def reference_sql() -> dict[str, str]:
         "type_delete_blockers": TYPE_DELETE_BLOCKERS_SQL,
         "check_credit_references": CHECK_CREDIT_REFERENCES_SQL,
         "detect_multivalued": DETECT_MULTIVALUED_SQL,
+        "apply_manual_credits": APPLY_MANUAL_CREDITS_SQL,
+        "rename_genres_cascade": RENAME_GENRES_CASCADE_SQL,
+        "remove_titles_cascade": REMOVE_TITLES_CASCADE_SQL,
+        "compact_title_ids": COMPACT_TITLE_IDS_SQL,
+        "catalog_flat_view": CATALOG_FLAT_VIEW_SQL,
+        "sales_dependency_check": SALES_DEPENDENCY_CHECK_SQL,
+        "sales_redundancy_report": SALES_REDUNDANCY_REPORT_SQL,
+        "intake_patient_insert": _intake_sql(),
         "enc_specialties": ENC_SPECIALTIES_SQL,
         "enc_insurers": ENC_INSURERS_SQL,
         "enc_rooms": ENC_ROOMS_SQL,
