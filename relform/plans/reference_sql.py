@@ -421,6 +421,73 @@ SELECT row_number() OVER (ORDER BY src_line) AS id_detalle, row_number() OVER (O
        1 AS id_medicamento, '500 mg' AS dosis, 'Cada 8 horas' AS frecuencia, 5 AS duracion_dias FROM icu_rows"""
 
 
+_CATALOG_COUNTED = {
+    "cat_tipos_contenido": "types", "cat_clasificaciones": "ratings", "cat_paises": "pais",
+    "cat_generos": "gen", "personas": "people", "titulos": "titles", "titulo_directores": "dirs",
+    "titulo_actores": "castb", "titulo_paises": "tpais", "titulo_generos": "tgen",
+}
+
+NORMALIZE_CATALOG_SQL = CATALOG_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {cte}) AS n_rows" for name, cte in _CATALOG_COUNTED.items()
+)
+
+_FLAT_COUNT = "(SELECT count(*) FROM titles WHERE id_tipo IS NOT NULL)"
+
+CATALOG_INTEGRITY_COUNTS_SQL = CATALOG_CTE + "\n" + " UNION ALL ".join(
+    [f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {cte}) AS n_rows, TRUE AS present"
+     for name, cte in _CATALOG_COUNTED.items()]
+    + [f"SELECT 'v_titulos_planos', {_FLAT_COUNT}, TRUE"]
+)
+
+NORMALIZE_SALES_SQL = TYPED_LINES_CTE + """
+SELECT 'typed_lines' AS table_name, (SELECT count(*) FROM typed) AS n_rows
+UNION ALL SELECT 'countries', (SELECT count(DISTINCT country) FROM kept)
+UNION ALL SELECT 'customers', (SELECT count(DISTINCT customer_id) FROM kept)
+UNION ALL SELECT 'products', (SELECT count(DISTINCT stock_code) FROM kept)
+UNION ALL SELECT 'invoices', (SELECT count(DISTINCT invoice_no) FROM kept)
+UNION ALL SELECT 'invoice_items', (SELECT count(*) FROM kept)"""
+
+ATOMIC_PUBLISH_SQL = TYPED_LINES_CTE + """
+SELECT 'countries' AS table_name, (SELECT count(DISTINCT country) FROM kept) AS n_rows
+UNION ALL SELECT 'customers', (SELECT count(DISTINCT customer_id) FROM kept)
+UNION ALL SELECT 'products', (SELECT count(DISTINCT stock_code) FROM kept)
+UNION ALL SELECT 'invoices', (SELECT count(DISTINCT invoice_no) FROM kept)
+UNION ALL SELECT 'invoice_items', (SELECT count(*) FROM kept)"""
+
+CHECK_FOREIGN_KEYS_SALES_SQL = SALES_CUSTOMERS_SQL.replace(
+    "SELECT f.customer_id, c.country_id FROM firsts f LEFT JOIN countries c ON f.country = c.country",
+    """, cust AS (SELECT f.customer_id, c.country_id FROM firsts f LEFT JOIN countries c ON f.country = c.country),
+inv AS (SELECT invoice_no, arg_min(struct_pack(c := customer_id), src_line).c AS customer_id
+        FROM kept WHERE invoice_no IS NOT NULL GROUP BY invoice_no),
+prod AS (SELECT DISTINCT stock_code FROM kept WHERE stock_code IS NOT NULL)
+SELECT 'customers' AS child_table, 'country_id' AS column_name, CAST(country_id AS VARCHAR) AS key_value, count(*) AS n_rows
+  FROM cust WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT country_id FROM countries) GROUP BY ALL
+UNION ALL SELECT 'invoices', 'customer_id', CAST(customer_id AS VARCHAR), count(*)
+  FROM inv WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM cust) GROUP BY ALL
+UNION ALL SELECT 'invoice_items', 'invoice_no', invoice_no, count(*)
+  FROM kept WHERE invoice_no IS NOT NULL AND invoice_no NOT IN (SELECT invoice_no FROM inv) GROUP BY ALL
+UNION ALL SELECT 'invoice_items', 'stock_code', stock_code, count(*)
+  FROM kept WHERE stock_code IS NOT NULL AND stock_code NOT IN (SELECT stock_code FROM prod) GROUP BY ALL""",
+)
+
+
+def _encounter_counts(with_present: bool = False) -> str:
+    names = [
+        ("cat_especialidades", "count(DISTINCT body)"), ("cat_aseguradoras", "count(DISTINCT source)"),
+        ("cat_habitaciones", "count(DISTINCT unit)"), ("cat_medicamentos", "max(4)"),
+        ("medicos", "count(DISTINCT hospital_id)"), ("pacientes", "count(DISTINCT patient_id)"),
+        ("citas_medicas", "count(*)"), ("ingresos_hospitalarios", "count(*)"), ("historiales_clinicos", "count(*)"),
+        ("recetas_medicas", "count(*)"), ("detalles_recetas", "count(*)"),
+    ]
+    return f"WITH {_STAYS} " + " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, CAST({e} AS BIGINT) AS n_rows FROM stays" for n, e in names
+    )
+
+
+PATIENT_DOCTOR_PAIRS_SQL = f"""WITH {_STAYS}
+SELECT 1 AS id_paciente, 1 AS id_medico WHERE EXISTS (SELECT 1 FROM stays)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -459,6 +526,15 @@ def reference_sql() -> dict[str, str]:
         "sales_dependency_check": SALES_DEPENDENCY_CHECK_SQL,
         "sales_redundancy_report": SALES_REDUNDANCY_REPORT_SQL,
         "intake_patient_insert": _intake_sql(),
+        "normalize_catalog": NORMALIZE_CATALOG_SQL,
+        "catalog_integrity_counts": CATALOG_INTEGRITY_COUNTS_SQL,
+        "load_catalog_tables": CATALOG_INTEGRITY_COUNTS_SQL,
+        "normalize_sales": NORMALIZE_SALES_SQL,
+        "atomic_publish": ATOMIC_PUBLISH_SQL,
+        "check_foreign_keys_sales": CHECK_FOREIGN_KEYS_SALES_SQL,
+        "normalize_encounters": _encounter_counts(),
+        "load_encounter_tables": _encounter_counts(),
+        "patient_doctor_pairs": PATIENT_DOCTOR_PAIRS_SQL,
         "enc_specialties": ENC_SPECIALTIES_SQL,
         "enc_insurers": ENC_INSURERS_SQL,
         "enc_rooms": ENC_ROOMS_SQL,
