@@ -322,12 +322,22 @@ def patient_stay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_doctor_pairs(
     spark: SparkSession, data_dir: str, patient_ids=(1,), doctor_ids=(1,)
 ) -> DataFrame:
-    """Chosen patients paired with chosen doctors: a filtered product of two small selections."""
+    """Chosen patients paired with chosen doctors, keeping pairs whose both ids exist.
+
+    The candidate pairs come from the two id parameters, so their number is fixed
+    by the caller, not by the data; two semi-joins then keep the pairs whose patient
+    and doctor are present in the built tables.
+    """
     stays = _stays(spark, data_dir)
-    patients = build_patients(stays, build_insurers(stays)).where(F.col("id_paciente").isin(*patient_ids))
-    doctors = build_doctors(stays, build_specialties(stays)).where(F.col("id_medico").isin(*doctor_ids))
-    # Both sides are bounded by the number of chosen ids, so the product is too.
-    return patients.select("id_paciente").crossJoin(F.broadcast(doctors.select("id_medico")))
+    patients = build_patients(stays, build_insurers(stays)).select("id_paciente")
+    doctors = build_doctors(stays, build_specialties(stays)).select("id_medico")
+    pairs = spark.createDataFrame(
+        [(int(p), int(d)) for p in dict.fromkeys(patient_ids) for d in dict.fromkeys(doctor_ids)],
+        "id_paciente bigint, id_medico bigint",
+    )
+    return pairs.join(patients, "id_paciente", "left_semi").join(doctors, "id_medico", "left_semi").select(
+        "id_paciente", "id_medico"
+    )
 
 
 # Seed appointments appended after the generated ones:

@@ -139,23 +139,22 @@ def redundancy_report(original: DataFrame, tables: dict[str, DataFrame]) -> Data
 
     ``original`` counts its 8 data columns (src_line is not data).
     """
-    spark = original.sparkSession
     n_cols = {"original": len(TEXT_COLUMNS), **{k: len(TABLE_COLUMNS[k]) for k in SALES_TABLES}}
     counts = row_counts({"original": original, **tables}, ["original", *SALES_TABLES])
-    ncol = spark.createDataFrame(list(n_cols.items()), "table_name string, n_columns int")
-    per = counts.join(F.broadcast(ncol), "table_name").select(
-        "table_name", "n_rows", "n_columns", (F.col("n_rows") * F.col("n_columns")).alias("n_cells")
+    width = F.create_map(*[F.lit(x) for kv in n_cols.items() for x in kv])[F.col("table_name")]
+    per = counts.select(
+        "table_name", "n_rows", width.cast("int").alias("n_columns"),
+        (F.col("n_rows") * width).cast("bigint").alias("n_cells"),
     )
-    orig_cells = per.where(F.col("table_name") == "original").select(F.col("n_cells").alias("__orig"))
-    total = (
-        per.where(F.col("table_name") != "original")
-        .agg(F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_cells").cast("bigint").alias("n_cells"))
-        .crossJoin(orig_cells)
-        .select(
-            F.lit("total").alias("table_name"), "n_rows", F.lit(None).cast("int").alias("n_columns"),
-            "n_cells",
-            ((F.lit(1.0) - F.try_divide(F.col("n_cells"), F.col("__orig"))) * 100).alias("reduction_pct"),
-        )
+    is_orig = F.col("table_name") == "original"
+    total = per.agg(
+        F.sum(F.when(~is_orig, F.col("n_rows"))).cast("bigint").alias("n_rows"),
+        F.sum(F.when(~is_orig, F.col("n_cells"))).cast("bigint").alias("n_cells"),
+        F.max(F.when(is_orig, F.col("n_cells"))).alias("__orig"),
+    ).select(
+        F.lit("total").alias("table_name"), "n_rows", F.lit(None).cast("int").alias("n_columns"),
+        "n_cells",
+        ((F.lit(1.0) - F.try_divide(F.col("n_cells"), F.col("__orig"))) * 100).alias("reduction_pct"),
     )
     rows = per.select("*", F.lit(None).cast("double").alias("reduction_pct"))
     return rows.unionByName(total)

@@ -102,8 +102,22 @@ def read_text_export(
     return df.select(*cols)
 
 
-def multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One boolean row: whether a and b hold the same rows with the same multiplicity."""
-    missing = a.exceptAll(b).agg(F.count(F.lit(1)).alias("x"))
-    extra = b.exceptAll(a).agg(F.count(F.lit(1)).alias("y"))
-    return missing.crossJoin(extra).select(((F.col("x") == 0) & (F.col("y") == 0)).alias("same"))
+def round_trip_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row (n_a, n_b, same): row counts of a and b, and whether they hold the same
+    rows with the same multiplicity.
+
+    Both sides are tagged and grouped by every column in one aggregation (NULLs
+    group together), so the comparison costs a single shuffle with map-side
+    partial counts, however often a row repeats.
+    """
+    cols = [F.col(f"`{c}`") for c in a.columns]
+    tagged = a.select(*cols, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        b.select(*cols, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("__a").alias("__na"), F.sum("__b").alias("__nb"))
+    return per_row.agg(
+        F.coalesce(F.sum("__na"), F.lit(0)).cast("bigint").alias("n_a"),
+        F.coalesce(F.sum("__nb"), F.lit(0)).cast("bigint").alias("n_b"),
+        (F.count_if(F.col("__na") != F.col("__nb")) == 0).alias("same"),
+    )
+

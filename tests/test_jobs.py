@@ -131,3 +131,13 @@ def test_redundancy_total_row(spark, data_dir):
     assert total["n_cells"] == sum(p["n_cells"] for p in parts)
     expected = (1 - total["n_cells"] / rows["original"]["n_cells"]) * 100
     assert abs(total["reduction_pct"] - expected) < 1e-9
+
+
+def test_patient_doctor_pairs_keep_existing_ids(spark, data_dir):
+    n_doctors = encounters.enc_doctors(spark, data_dir).count()
+    got = encounters.patient_doctor_pairs(
+        spark, data_dir, patient_ids=(1, 2, 2, -5), doctor_ids=(1, n_doctors, n_doctors + 1)
+    ).collect()
+    expected = {(p, d) for p in (1, 2) for d in {1, n_doctors}}
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    assert encounters.patient_doctor_pairs(spark, data_dir, patient_ids=(), doctor_ids=(1,)).count() == 0

@@ -108,3 +108,18 @@ def test_profiles_by_brute_force(spark):
     assert candidate_keys(df, ["a", "b", "c"]) == [("a",), ("b", "c")]
     deps = functional_dependencies(df, ["a", "b", "c"], max_lhs=2)
     assert deps == [(("a",), "b"), (("a",), "c"), (("b", "c"), "a")]
+
+
+def test_round_trip_counts_compares_multisets(spark):
+    from relform.sources.csv_io import round_trip_counts
+
+    schema = "k long, v string, x double"
+    a = spark.createDataFrame([(1, "a", 1.5), (1, "a", 1.5), (2, None, None), (3, "", 0.0)], schema)
+    same = spark.createDataFrame([(3, "", 0.0), (2, None, None), (1, "a", 1.5), (1, "a", 1.5)], schema)
+    fewer = spark.createDataFrame([(1, "a", 1.5), (2, None, None), (3, "", 0.0)], schema)
+    other = spark.createDataFrame([(1, "a", 1.5), (1, "a", 1.5), (2, "", None), (3, "", 0.0)], schema)
+    empty = spark.createDataFrame([], schema)
+    assert tuple(round_trip_counts(a, same).first()) == (4, 4, True)
+    assert tuple(round_trip_counts(a, fewer).first()) == (4, 3, False)
+    assert tuple(round_trip_counts(a, other).first()) == (4, 4, False)
+    assert tuple(round_trip_counts(empty, empty).first()) == (0, 0, True)
