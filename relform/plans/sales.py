@@ -121,9 +121,14 @@ def build_invoice_items(kept: DataFrame, start: int = 1) -> DataFrame:
     return with_row_ids(kept, ["src_line"], "item_id", start=start).select(*TABLE_COLUMNS["invoice_items"])
 
 
-def build_sales_tables(kept: DataFrame) -> dict[str, DataFrame]:
-    """The five tables from kept lines, which are materialized once for all of them."""
-    kept = materialize(kept)
+def build_sales_tables(kept: DataFrame, stored: bool = False) -> dict[str, DataFrame]:
+    """The five tables from kept lines, which are materialized once for all of them.
+
+    Pass ``stored=True`` when ``kept`` already reads a written table or checkpoint:
+    its lineage is then fixed and a second copy would only cost a write.
+    """
+    if not stored:
+        kept = materialize(kept)
     countries = build_countries(kept)
     return {
         "countries": countries,
@@ -202,7 +207,7 @@ def sales_invoice_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_redundancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = materialize(_typed(spark, data_dir))
-    return redundancy_report(typed, build_sales_tables(kept_lines(typed)))
+    return redundancy_report(typed, build_sales_tables(kept_lines(typed), stored=True))
 
 
 def sales_line_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +243,7 @@ def normalize_sales(spark: SparkSession, data_dir: str, out_dir: str | None = No
     typed_path = f"{out_dir.rstrip('/')}/typed_lines"
     _typed(spark, data_dir).write.mode("overwrite").parquet(typed_path)
     typed = spark.read.parquet(typed_path)
-    tables = build_sales_tables(kept_lines(typed))
+    tables = build_sales_tables(kept_lines(typed), stored=True)
     paths = {"typed_lines": typed_path, **write_table_set(tables, out_dir, SALES_TABLES)}
     return stored_counts(spark, paths, ["typed_lines", *SALES_TABLES])
 
