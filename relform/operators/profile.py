@@ -8,7 +8,7 @@ per partition and never gather values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -95,3 +95,36 @@ def dependency_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str])
     """Number of lhs groups (NULL a value) carrying more than one distinct rhs tuple."""
     per = df.groupBy(*lhs).agg(F.count_distinct(_tuple(rhs)).alias("__k"))
     return per.agg(F.count_if(F.col("__k") > 1).alias("n_violating_groups"))
+
+
+def cell_reduction(
+    original: DataFrame, original_width: int, tables: Mapping[str, DataFrame], order: Sequence[str]
+) -> DataFrame:
+    """Rows, columns and cells of a flat table and of the tables normalized from it.
+
+    One row per table (``original`` first) with n_rows, n_columns and n_cells, then a
+    ``total`` row over the normalized tables with
+    ``reduction_pct = (1 - normalized cells / original cells) * 100``, negative when
+    normalizing adds cells.  Widths come from the schemas; rows are counted in one
+    union of single-row aggregations.
+    """
+    from relform.sources.sink import row_counts
+
+    widths = {"original": original_width, **{name: len(tables[name].columns) for name in order}}
+    counts = row_counts({"original": original, **tables}, ["original", *order])
+    width = F.create_map(*[F.lit(x) for kv in widths.items() for x in kv])[F.col("table_name")]
+    per = counts.select(
+        "table_name", "n_rows", width.cast("int").alias("n_columns"),
+        (F.col("n_rows") * width).cast("bigint").alias("n_cells"),
+    )
+    is_orig = F.col("table_name") == "original"
+    total = per.agg(
+        F.sum(F.when(~is_orig, F.col("n_rows"))).cast("bigint").alias("n_rows"),
+        F.sum(F.when(~is_orig, F.col("n_cells"))).cast("bigint").alias("n_cells"),
+        F.max(F.when(is_orig, F.col("n_cells"))).alias("__orig"),
+    ).select(
+        F.lit("total").alias("table_name"), "n_rows", F.lit(None).cast("int").alias("n_columns"),
+        "n_cells",
+        ((F.lit(1.0) - F.try_divide(F.col("n_cells"), F.col("__orig"))) * 100).alias("reduction_pct"),
+    )
+    return per.select("*", F.lit(None).cast("double").alias("reduction_pct")).unionByName(total)

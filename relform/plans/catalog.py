@@ -28,6 +28,7 @@ from relform.functions.text import (
     strip_ws,
 )
 from relform.operators.keys import dim_first_seen, dim_from_items, with_row_ids
+from relform.operators.profile import cell_reduction
 from relform.operators.relations import (
     bridge_ordinal,
     bridge_plain,
@@ -38,7 +39,7 @@ from relform.operators.relations import (
 from relform.plans.tableset import TableSet
 from relform.runtime import scratch_dir
 from relform.sources.sink import stored_counts, write_table_set
-from relform.sources.tables import read_table
+from relform.sources.tables import TITLE_ROWS, read_table
 
 LIST_COLUMNS = ("director", "cast", "country", "listed_in")
 CATALOG_TABLES = (
@@ -334,6 +335,18 @@ def split_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("src_line", "list_name", (F.col("p") + 1).cast("int").alias("pos"), "item")
 
 
+def catalog_redundancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells in the flat title rows versus the ten catalog tables, and the share removed.
+
+    The flat table counts every delivered row and its 12 data columns (src_line is
+    not data); each catalog table counts its rows times its columns.  The ``total``
+    row sums the ten tables; a negative reduction means normalizing added cells.
+    """
+    raw = _raw(spark, data_dir)
+    tables = build_catalog(raw)
+    return cell_reduction(raw, len(TITLE_ROWS.fields) - 1, {n: tables[n] for n in CATALOG_TABLES}, CATALOG_TABLES)
+
+
 def write_catalog(spark: SparkSession, tables, out_dir: str) -> dict[str, str]:
     """Write the ten tables, parents before children, overwriting earlier output."""
     return write_table_set(tables, out_dir, CATALOG_TABLES)

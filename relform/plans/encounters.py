@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from relform.functions.text import birth_date_from_age, days_before
 from relform.operators.entities import keep_first
 from relform.operators.keys import dim_first_seen, with_row_ids
+from relform.operators.profile import cell_reduction
 from relform.operators.relations import fk_lookup
 from relform.plans.tableset import TableSet
 from relform.runtime import scratch_dir
 from relform.sources.literal import literal_table
 from relform.sources.sink import stored_counts, write_table_set
-from relform.sources.tables import read_table
+from relform.sources.tables import ICU_ROWS, read_table
 
 DEFAULT_BODY_SYSTEM = "Medicina General"
 DEFAULT_ADMIT_SOURCE = "Particular"
@@ -396,6 +397,20 @@ def random_appointment_fields(
     )
 
 
+def encounters_redundancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells in the flat ICU stays versus the eleven encounter tables, and the share removed.
+
+    The flat table counts every stay and its data columns (src_line is not data).
+    The generated contact and per-stay columns add cells, so the reduction can be
+    negative: the gain here is one fact in one place, not fewer cells.
+    """
+    raw = read_table(spark, data_dir, "icu_rows")
+    tables = build_encounters(raw)
+    return cell_reduction(
+        raw, len(ICU_ROWS.fields) - 1, {n: tables[n] for n in ENCOUNTER_TABLES}, ENCOUNTER_TABLES
+    )
+
+
 def normalize_encounters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None
 ) -> DataFrame:

@@ -488,6 +488,35 @@ PATIENT_DOCTOR_PAIRS_SQL = f"""WITH {_STAYS}
 SELECT 1 AS id_paciente, 1 AS id_medico WHERE EXISTS (SELECT 1 FROM stays)"""
 
 
+def _cell_reduction_sql(counts_sql: str, original_table: str, original_width: int, widths: dict[str, int]) -> str:
+    """Cell report over per-table row counts (table_name, n_rows) and declared widths."""
+    values = ", ".join(f"('{n}', {w})" for n, w in widths.items())
+    return f"""WITH counts AS ({counts_sql}),
+w(table_name, n_columns) AS (VALUES {values}),
+per AS (
+  SELECT 'original' AS table_name, (SELECT count(*) FROM {original_table}) AS n_rows, {original_width} AS n_columns
+  UNION ALL SELECT c.table_name, c.n_rows, w.n_columns FROM counts c JOIN w USING (table_name))
+SELECT table_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_columns AS INT) AS n_columns,
+       CAST(n_rows * n_columns AS BIGINT) AS n_cells, CAST(NULL AS DOUBLE) AS reduction_pct FROM per
+UNION ALL
+SELECT 'total', CAST(sum(n_rows) AS BIGINT), NULL, CAST(sum(n_rows * n_columns) AS BIGINT),
+       (1 - sum(n_rows * n_columns) / (SELECT n_rows * n_columns FROM per WHERE table_name = 'original')) * 100
+FROM per WHERE table_name <> 'original'"""
+
+
+# Column count of each catalog table.
+CATALOG_WIDTHS = {
+    "cat_tipos_contenido": 3, "cat_clasificaciones": 3, "cat_paises": 2, "cat_generos": 2, "personas": 2,
+    "titulos": 10, "titulo_directores": 2, "titulo_actores": 3, "titulo_paises": 3, "titulo_generos": 2,
+}
+# Column count of each encounter table.
+ENCOUNTER_WIDTHS = {
+    "cat_especialidades": 2, "cat_aseguradoras": 3, "cat_habitaciones": 4, "cat_medicamentos": 4,
+    "medicos": 7, "pacientes": 9, "citas_medicas": 6, "ingresos_hospitalarios": 6,
+    "historiales_clinicos": 6, "recetas_medicas": 3, "detalles_recetas": 6,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -535,6 +564,8 @@ def reference_sql() -> dict[str, str]:
         "normalize_encounters": _encounter_counts(),
         "load_encounter_tables": _encounter_counts(),
         "patient_doctor_pairs": PATIENT_DOCTOR_PAIRS_SQL,
+        "catalog_redundancy_report": _cell_reduction_sql(NORMALIZE_CATALOG_SQL, "title_rows", 12, CATALOG_WIDTHS),
+        "encounters_redundancy_report": _cell_reduction_sql(_encounter_counts(), "icu_rows", 13, ENCOUNTER_WIDTHS),
         "enc_specialties": ENC_SPECIALTIES_SQL,
         "enc_insurers": ENC_INSURERS_SQL,
         "enc_rooms": ENC_ROOMS_SQL,

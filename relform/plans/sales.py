@@ -28,9 +28,10 @@ from relform.functions.text import (
 )
 from relform.operators.entities import keep_first, most_frequent
 from relform.operators.keys import dim_sorted, with_row_ids
+from relform.operators.profile import cell_reduction
 from relform.operators.relations import fk_lookup
 from relform.runtime import materialize, scratch_dir
-from relform.sources.sink import row_counts, stored_counts, write_table_set
+from relform.sources.sink import stored_counts, write_table_set
 from relform.sources.tables import read_table
 
 TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date",
@@ -144,25 +145,8 @@ def redundancy_report(original: DataFrame, tables: dict[str, DataFrame]) -> Data
 
     ``original`` counts its 8 data columns (src_line is not data).
     """
-    n_cols = {"original": len(TEXT_COLUMNS), **{k: len(TABLE_COLUMNS[k]) for k in SALES_TABLES}}
-    counts = row_counts({"original": original, **tables}, ["original", *SALES_TABLES])
-    width = F.create_map(*[F.lit(x) for kv in n_cols.items() for x in kv])[F.col("table_name")]
-    per = counts.select(
-        "table_name", "n_rows", width.cast("int").alias("n_columns"),
-        (F.col("n_rows") * width).cast("bigint").alias("n_cells"),
-    )
-    is_orig = F.col("table_name") == "original"
-    total = per.agg(
-        F.sum(F.when(~is_orig, F.col("n_rows"))).cast("bigint").alias("n_rows"),
-        F.sum(F.when(~is_orig, F.col("n_cells"))).cast("bigint").alias("n_cells"),
-        F.max(F.when(is_orig, F.col("n_cells"))).alias("__orig"),
-    ).select(
-        F.lit("total").alias("table_name"), "n_rows", F.lit(None).cast("int").alias("n_columns"),
-        "n_cells",
-        ((F.lit(1.0) - F.try_divide(F.col("n_cells"), F.col("__orig"))) * 100).alias("reduction_pct"),
-    )
-    rows = per.select("*", F.lit(None).cast("double").alias("reduction_pct"))
-    return rows.unionByName(total)
+    projected = {name: tables[name].select(*TABLE_COLUMNS[name]) for name in SALES_TABLES}
+    return cell_reduction(original, len(TEXT_COLUMNS), projected, SALES_TABLES)
 
 
 # ---------------------------------------------------------------- jobs
