@@ -36,6 +36,11 @@ def _order_columns(order_by: OrderSpec) -> list[Column]:
 SMALL_ROWS = 1_000_000
 
 
+def _release(cached: DataFrame, original: DataFrame) -> None:
+    if cached is not original:
+        cached.unpersist()
+
+
 def with_row_ids(
     df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1, small_rows: int = SMALL_ROWS
 ) -> DataFrame:
@@ -52,13 +57,21 @@ def with_row_ids(
     """
     order = _order_columns(order_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if df.count() <= small_rows:
-        numbered = df.withColumn(
+    # The input is computed once: the count fills the cache that numbering (or the
+    # range sample and the checkpoint) then reads, and it is released afterwards.
+    cached = df if df.storageLevel.useMemory or df.storageLevel.useDisk else df.persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    if cached.count() <= small_rows:
+        numbered = cached.withColumn(
             id_col, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint")
-        )
-        return numbered.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered.count()
+        _release(cached, df)
+        return numbered
+    ranged = cached.repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = materialize(ranged)
+    _release(cached, df)
     tagged = fixed.select(
         "*",
         F.spark_partition_id().alias(_PID),
