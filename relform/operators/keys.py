@@ -36,11 +36,6 @@ def _order_columns(order_by: OrderSpec) -> list[Column]:
 SMALL_ROWS = 1_000_000
 
 
-def _release(cached: DataFrame, original: DataFrame) -> None:
-    if cached is not original:
-        cached.unpersist()
-
-
 def with_row_ids(
     df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1, small_rows: int = SMALL_ROWS
 ) -> DataFrame:
@@ -59,19 +54,22 @@ def with_row_ids(
     start_col = start if isinstance(start, Column) else F.lit(start)
     # The input is computed once: the count fills the cache that numbering (or the
     # range sample and the checkpoint) then reads, and it is released afterwards.
-    cached = df if df.storageLevel.useMemory or df.storageLevel.useDisk else df.persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    if cached.count() <= small_rows:
-        numbered = cached.withColumn(
+    # A frame the caller already cached stays cached; only our own copy is released.
+    owned = not (df.storageLevel.useMemory or df.storageLevel.useDisk)
+    if owned:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() <= small_rows:
+        numbered = df.withColumn(
             id_col, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         numbered.count()
-        _release(cached, df)
+        if owned:
+            df.unpersist()
         return numbered
-    ranged = cached.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     fixed = materialize(ranged)
-    _release(cached, df)
+    if owned:
+        df.unpersist()
     tagged = fixed.select(
         "*",
         F.spark_partition_id().alias(_PID),
