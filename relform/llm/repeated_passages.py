@@ -25,7 +25,7 @@ from relform.llm.blocks import (
     seen_elsewhere,
     smallest_owner,
 )
-from relform.llm.wordhash import hash_windows, hash_words
+from relform.llm.wordhash import hash_texts, hash_windows
 from relform.sources.tables import read_table
 
 PERIOD = 7
@@ -37,12 +37,8 @@ class _Words:
     """Word hashes of a block's documents in one row, with each word's place in its document."""
 
     def __init__(self, block: pd.DataFrame):
-        owners, hashes = [], [np.empty(0, np.uint64)]
-        for owner, text in documents_of(block):
-            owners.append(owner)
-            hashes.append(hash_words(text.split()))
-        self.sizes = np.array([len(h) for h in hashes[1:]], np.int64)
-        self.hashes = np.concatenate(hashes)
+        owners, texts = zip(*documents_of(block), strict=True)
+        self.hashes, self.sizes = hash_texts(texts)
         ends = np.cumsum(self.sizes)
         self.owner = np.repeat(np.array(owners, np.int64), self.sizes)
         self.place = np.arange(len(self.hashes)) - np.repeat(ends - self.sizes, self.sizes)

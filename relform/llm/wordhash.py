@@ -7,38 +7,73 @@ decoding is needed and code points never split.
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
-
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 400_000
-
+from functools import lru_cache
 
-class _WordHashes(dict):
-    """Remembers the 64-bit hash of recent words; emptied when full, so memory stays bounded."""
+import numpy as np
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+_ODD_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: A random value for each byte; white space has none, so it adds nothing to a word.
+_BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, np.uint64) * ~_SPACE
+_CHUNK = 1 << 20
 
 
-_hashes = _WordHashes()
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values one to one, so that every output bit depends on every input bit."""
+    return _scramble(values, _ODD)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    """64-bit hashes of words, in order."""
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+def unmix(values: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` scrambled."""
+    return _scramble(values, _ODD_INVERSE)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, so that every output bit depends on every input bit."""
+def _scramble(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     x = values ^ (values >> np.uint64(32))
-    x = x * np.uint64(0xD6E8FEB86659FD93)
+    x *= factor
     x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x *= factor
+    x ^= x >> np.uint64(32)
+    return x
+
+
+@lru_cache(maxsize=4)
+def _powers(bits: int, inverse: bool) -> np.ndarray:
+    """The first 2^bits powers of the multiplier or of its inverse, modulo 2^64."""
+    base = pow(_MULTIPLIER, -1, 1 << 64) if inverse else _MULTIPLIER
+    table = np.ones(1, np.uint64)
+    for k in range(bits):
+        table = np.concatenate([table, table * np.uint64(pow(base, 1 << k, 1 << 64))])
+    return table
+
+
+def _hash_joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
+    space = _SPACE[data]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    sizes = np.diff(np.searchsorted(starts, bounds, "right"))
+    if not len(starts):
+        return np.empty(0, np.uint64), sizes
+    bits = max(20, int(len(data)).bit_length())
+    sums = np.add.reduceat(_BYTE[data] * _powers(bits, False)[: len(data)], starts)
+    return mix(sums * _powers(bits, True)[starts]), sizes
+
+
+def hash_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit hashes of all words of the texts in order, number of words of each text)."""
+    hashes, sizes, chunk, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], 0
+    for k, text in enumerate(texts):
+        chunk.append(text)
+        held += len(text)
+        if held >= _CHUNK or k == len(texts) - 1:
+            found, counts = _hash_joined(chunk)
+            hashes.append(found)
+            sizes.append(counts)
+            chunk, held = [], 0
+    return np.concatenate(hashes), np.concatenate(sizes)
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -48,7 +83,7 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = hashes[:count].copy()
     for k in range(1, width):
-        total *= _MULTIPLIER
+        total *= np.uint64(_MULTIPLIER)
         total += hashes[k : k + count]
     return mix(total)
 
@@ -58,7 +93,5 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
 
     A text with fewer words is one shingle holding them all; one without words has none.
     """
-    words = (text or b"").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    return np.unique(hash_windows(hash_words(words), min(width, len(words))))
+    words, _ = hash_texts([(text or b"").lower()])
+    return np.unique(hash_windows(words, min(width, len(words)))) if len(words) else words
