@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.blocks import MESSAGE, documents_of, in_blocks, post, received, seen_elsewhere
-from relform.llm.wordhash import mix
+from relform.llm.wordhash import distinct, mix
 from relform.sources.tables import read_table
 
 _ANCHOR = 16
 _ANCHORS, _PIECES = 1, 2
+_CHUNK = 1 << 18
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, 256, np.uint64)
 
@@ -86,6 +87,35 @@ def covered_by_earlier(pieces: np.ndarray, sizes: np.ndarray, owners: np.ndarray
     return np.cumsum(edge[:, :width], axis=1) > 0
 
 
+def _cut(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, anchor hash): runs of ``least``-byte strings that share an anchor, by where they start.
+
+    ``ends`` are the ends of the texts in ``data``; no string crosses them.
+    """
+    count = len(data) - least + 1
+    inside = np.ones(max(0, count), bool)
+    for end in ends[:-1]:
+        inside[max(0, end - least + 1) : end] = False
+    starts = np.flatnonzero(inside)
+    if not len(starts):
+        return starts, starts, starts.astype(np.uint64)
+    hashes, span = _BYTE[data], 1
+    while span < _ANCHOR:
+        hashes = hashes[:-span] * np.uint64(pow(_FACTOR, span, 1 << 64)) + hashes[span:]
+        span *= 2
+    low, span, wide = (mix(hashes) >> np.uint64(32)).astype(np.uint32), 1, least - _ANCHOR + 1
+    shift = np.zeros(len(low), np.uint16)
+    while span < wide:
+        step = min(span, wide - span)
+        right = low[step:] < low[:-step]
+        shift = np.where(right, shift[step:] + np.uint16(step), shift[:-step])
+        low = np.minimum(low[step:], low[:-step])
+        span += step
+    anchor = starts + shift[starts]
+    new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+    return starts[new], starts[np.append(new[1:], len(starts)) - 1], mix(hashes[anchor[new]])
+
+
 class _Bytes:
     """A block's texts in one row of bytes, cut into pieces that each belong to one anchor."""
 
@@ -95,33 +125,13 @@ class _Bytes:
         self.sizes = np.array([len(t) for t in texts])
         self.data = np.frombuffer(b"".join([*texts, bytes(self.width)]), np.uint8)
         ends = np.cumsum(self.sizes)
-        count = int(ends[-1]) - least + 1
-        self.first = self.last = self.owner = np.empty(0, np.int64)
-        self.keys = np.empty(0, np.uint64)
-        if count <= 0:
-            return
-        hashes, span = _BYTE[self.data[: ends[-1]]], 1
-        while span < _ANCHOR:
-            hashes = hashes[:-span] * np.uint64(pow(_FACTOR, span, 1 << 64)) + hashes[span:]
-            span *= 2
-        low, shift, span, wide = (mix(hashes) >> np.uint64(32)).astype(np.uint32), None, 1, least - _ANCHOR + 1
-        shift = np.zeros(len(low), np.uint8 if least < 256 else np.int64)
-        while span < wide:
-            step = min(span, wide - span)
-            right = low[step:] < low[:-step]
-            shift = np.where(right, shift[step:] + shift.dtype.type(step), shift[:-step])
-            low = np.where(right, low[step:], low[:-step])
-            span += step
-        inside = np.ones(count, bool)
-        for end in ends[:-1]:
-            inside[max(0, end - least + 1) : end] = False
-        starts = np.flatnonzero(inside)
-        if not len(starts):
-            return
-        anchor = starts + shift[starts]
-        new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-        self.first, self.last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-        self.keys = mix(hashes[anchor[new]])
+        cuts, start, since = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0, 0
+        for k, end in enumerate(ends, 1):
+            if end - start >= _CHUNK or k == len(ends):
+                first, last, keys = _cut(self.data[start:end], ends[since:k] - start, least)
+                cuts.append((first + start, last + start, keys))
+                start, since = end, k
+        self.first, self.last, self.keys = (np.concatenate(part) for part in zip(*cuts, strict=True))
         self.owner = np.array(owners, np.int64)[np.searchsorted(ends, self.first, "right")]
 
     def pieces(self, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,10 +157,13 @@ def _piece(width: int) -> np.dtype:
 def _distinct(pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pieces by key, size and text, each under its smallest owner, and which of them each piece is."""
     digest = pieces["key"] + pieces["size"].astype(np.uint64)
-    for column in range(pieces["text"].shape[1]):
-        digest = digest * np.uint64(_FACTOR) + _BYTE[pieces["text"][:, column]]
-    order = np.lexsort((pieces["owner"], mix(digest), pieces["key"]))
-    new = np.diff(mix(digest)[order], prepend=np.uint64(0)) != 0
+    columns = np.ascontiguousarray(pieces["text"].T)
+    for column in columns:
+        digest *= np.uint64(_FACTOR)
+        digest += _BYTE[column]
+    digest = mix(digest)
+    order = np.lexsort((pieces["owner"], digest, pieces["key"]))
+    new = np.diff(digest[order], prepend=np.uint64(0)) != 0
     new[:1] = True
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
@@ -173,7 +186,7 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 50) -> DataFrame:
     kind = _piece(2 * least - _ANCHOR)
 
     def ask_anchors(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        return post(key[0], _ANCHORS, np.unique(_Bytes(block, least).keys), blocks)
+        return post(key[0], _ANCHORS, distinct(_Bytes(block, least).keys), blocks)
 
     def ask_pieces(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         _, pieces, _ = _Bytes(block, least).pieces(answers)

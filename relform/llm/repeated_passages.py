@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from relform.llm.blocks import (
     MESSAGE,
+    NO_OWNER,
     documents_of,
     in_blocks,
     post,
@@ -25,7 +26,7 @@ from relform.llm.blocks import (
     seen_elsewhere,
     smallest_owner,
 )
-from relform.llm.wordhash import hash_texts, hash_windows
+from relform.llm.wordhash import distinct, hash_texts, hash_windows
 from relform.sources.tables import read_table
 
 PERIOD = 7
@@ -66,8 +67,7 @@ def _shared_windows(words: _Words, answers: pd.DataFrame, width: int) -> tuple[n
     elsewhere = received(answers, _ANCHORS, "keys", np.uint8).astype(bool)
     shared = at[(elsewhere | (count > 1))[which]] if len(at) else at
     at, windows = words.windows(width, shared)
-    distinct, which = np.unique(windows, return_inverse=True)
-    return at, distinct, which
+    return at, *np.unique(windows, return_inverse=True)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -85,14 +85,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
 
     def ask_anchors(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, anchors = _Words(block).anchors(width - PERIOD + 1)
-        return post(key[0], _ANCHORS, np.unique(anchors), blocks)
+        return post(key[0], _ANCHORS, distinct(anchors), blocks)
 
     def ask_windows(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         words = _Words(block)
-        at, distinct, which = _shared_windows(words, answers, width)
-        owners = np.full(len(distinct), np.iinfo(np.int64).max)
+        at, windows, which = _shared_windows(words, answers, width)
+        owners = np.full(len(windows), NO_OWNER)
         np.minimum.at(owners, which, words.owner[at])
-        return post(key[0], _WINDOWS, distinct, blocks, owners)
+        return post(key[0], _WINDOWS, windows, blocks, owners)
 
     def remove(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         words = _Words(block)

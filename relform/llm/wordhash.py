@@ -39,6 +39,12 @@ def _scramble(values: np.ndarray, factor: np.uint64) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; sorting is faster here than the hash table of ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 @lru_cache(maxsize=4)
 def _powers(bits: int, inverse: bool) -> np.ndarray:
     """The first 2^bits powers of the multiplier or of its inverse, modulo 2^64."""
@@ -94,4 +100,4 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     A text with fewer words is one shingle holding them all; one without words has none.
     """
     words, _ = hash_texts([(text or b"").lower()])
-    return np.unique(hash_windows(words, min(width, len(words)))) if len(words) else words
+    return distinct(hash_windows(words, min(width, len(words)))) if len(words) else words
