@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 MESSAGE = "block int, bucket int, kind int, keys binary, owners binary"
 NO_OWNER = np.iinfo(np.int64).max
 

@@ -29,6 +29,8 @@ from relform.llm.wordhash import hash_texts, mix, unmix
 from relform.sources.tables import read_table
 
 DEPTH = 5
+#: Larger blocks share more letter sequences, so they ask about fewer in total.
+BLOCK_BYTES = 24 << 20
 _START = b"\n" * DEPTH
 _LETTERS, _TOKENS = 1, 2
 _END = np.uint64(1)
@@ -181,7 +183,7 @@ def score_texts(
     is held out.  Repeated rows are trained on and scored each.  Other columns are
     ignored; an empty table gives an empty result.
     """
-    blocked, blocks = in_blocks(docs)
+    blocked, blocks = in_blocks(docs, BLOCK_BYTES)
 
     def ask(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         out, texts = held_out(block["doc_id"]), [text for _, text in documents_of(block)]

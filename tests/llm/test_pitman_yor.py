@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from relform.llm import blocks, pitman_yor
+from relform.llm import pitman_yor
 
 SCHEMA = "doc_id bigint, text string, score string"
 
@@ -33,7 +33,7 @@ def made_up_rows():
 
 @pytest.mark.parametrize("size", [20_000, 1 << 25])
 def test_counts(spark, monkeypatch, size):
-    monkeypatch.setattr(pitman_yor, "in_blocks", lambda d: blocks.in_blocks(d, size))
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", size)
     rows = made_up_rows()
     got = pitman_yor.score_texts(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()
     flat = [(r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in got]
