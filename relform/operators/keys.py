@@ -1,9 +1,8 @@
 """Surrogate keys: dense 1-based ids without a single-task window.
 
-A global ``row_number()`` over an unpartitioned window pulls every row into one
-task, so it is used only for frames whose counted size is below a fixed bound.
-Larger frames are range-partitioned on the (total) order, sorted inside
-each partition and checkpointed, so partition contents are fixed even if an
+A global ``row_number()`` over an unpartitioned window would pull every row into one
+task.  Instead, frames of every size are range-partitioned on the (total) order,
+sorted inside each partition and checkpointed, so partition contents are fixed even if an
 executor is lost.  Each row's id is its position inside its partition plus the
 number of rows in all earlier partitions.  The per-partition counts form a table
 with one row per partition, so broadcasting it is bounded by the partition count,
@@ -14,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,44 +30,17 @@ def _order_columns(order_by: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-# Frames up to this many rows are numbered by one sorted task; larger ones by ranges.
-SMALL_ROWS = 1_000_000
-
-
-def with_row_ids(
-    df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1, small_rows: int = SMALL_ROWS
-) -> DataFrame:
+def with_row_ids(df: DataFrame, order_by: OrderSpec, id_col: str, start: int | Column = 1) -> DataFrame:
     """Add ``id_col`` numbering rows start, start+1, ... in ``order_by`` order.
 
     ``order_by`` must be a total order (no ties) for the ids to be reproducible.
     ``start`` may be a literal or a scalar Column (e.g. a current maximum + 1).
-
-    A frame whose counted size is at most ``small_rows`` (dimensions, most
-    batches) is numbered by one sorted window task: the bound is checked first,
-    so the single task never receives an unbounded input.  The result is cached;
-    it is a deterministic function of its input, so a lost block is recomputed
-    to the same ids.  Larger frames take the range path and are checkpointed.
+    Range partitioning samples ``df`` once before it moves the rows, so an input that
+    is costly to compute is best stored first.
     """
     order = _order_columns(order_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    # The input is computed once: the count fills the cache that numbering (or the
-    # range sample and the checkpoint) then reads, and it is released afterwards.
-    # A frame the caller already cached stays cached; only our own copy is released.
-    owned = not (df.storageLevel.useMemory or df.storageLevel.useDisk)
-    if owned:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= small_rows:
-        numbered = df.withColumn(
-            id_col, (F.row_number().over(Window.orderBy(*order)) - 1 + start_col).cast("bigint")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        numbered.count()
-        if owned:
-            df.unpersist()
-        return numbered
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    fixed = materialize(ranged)
-    if owned:
-        df.unpersist()
+    fixed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order))
     tagged = fixed.select(
         "*",
         F.spark_partition_id().alias(_PID),

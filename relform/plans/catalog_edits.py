@@ -26,8 +26,8 @@ from relform.plans.catalog import (
     flat_view,
     write_catalog,
 )
-from relform.runtime import scratch_dir
-from relform.sources.sink import row_counts
+from relform.runtime import materialize, scratch_dir
+from relform.sources.sink import row_counts, store_table
 from relform.sources.tables import read_table
 
 REQUIRED_TITLE_COLUMNS = ("show_id", "id_tipo", "titulo", "anio_estreno")
@@ -119,9 +119,16 @@ def remove_titles(tables: dict[str, DataFrame], removals: DataFrame) -> dict[str
     return cascade_delete(tables, "titulos", "id_titulo", doomed, BRIDGES)
 
 
-def remove_titles_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_edited(tables: dict[str, DataFrame], names: tuple[str, ...], out_dir: str) -> dict[str, DataFrame]:
+    """Store the named tables in new folders under ``out_dir``; all tables as they stand afterwards."""
+    return {**tables, **{name: store_table(tables[name], out_dir, name) for name in names}}
+
+
+def remove_titles_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store titles and bridges without the removed titles; rows of every table before and after."""
     before = _catalog(spark, data_dir)
-    after = remove_titles(before, read_table(spark, data_dir, "title_removals"))
+    after = store_edited(remove_titles(before, read_table(spark, data_dir, "title_removals")),
+                         ("titulos", *BRIDGES), out_dir or scratch_dir(spark, "removed_titles"))
     b = row_counts(before, CATALOG_TABLES).withColumnRenamed("n_rows", "n_before")
     a = row_counts(after, CATALOG_TABLES).withColumnRenamed("n_rows", "n_after")
     return b.join(a, "table_name").select("table_name", "n_before", "n_after")
@@ -139,9 +146,11 @@ def compact_ids(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Dat
     return out, mapping
 
 
-def compact_title_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_title_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store titles and bridges with new ids after the removals; old and new id of every title."""
     cat = _catalog(spark, data_dir)
-    _, mapping = compact_ids(remove_titles(cat, read_table(spark, data_dir, "title_removals")))
+    compacted, mapping = compact_ids(remove_titles(cat, read_table(spark, data_dir, "title_removals")))
+    store_edited(compacted, ("titulos", *BRIDGES), out_dir or scratch_dir(spark, "compacted_titles"))
     return mapping.select("old_id", "new_id")
 
 
@@ -172,10 +181,13 @@ def rename_genres(genres: DataFrame, title_genres: DataFrame, renames: DataFrame
     return new_genres, moved.select("id_titulo", "id_genero").distinct()
 
 
-def rename_genres_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_genres_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the renamed genres and the title references that follow them; the references as stored."""
     cat = _catalog(spark, data_dir)
-    _, tg = rename_genres(cat["cat_generos"], cat["titulo_generos"], read_table(spark, data_dir, "genre_renames"))
-    return tg
+    genres, links = rename_genres(cat["cat_generos"], cat["titulo_generos"], read_table(spark, data_dir, "genre_renames"))
+    stored = store_edited({"cat_generos": genres, "titulo_generos": links}, ("cat_generos", "titulo_generos"),
+                          out_dir or scratch_dir(spark, "renamed_genres"))
+    return stored["titulo_generos"]
 
 
 # ---------------------------------------------------------------- manual credits
@@ -204,8 +216,10 @@ def credit_reference_problems(tables: dict[str, DataFrame], credits: DataFrame)
     return per.select("credit_id", missing.alias("missing")).where(F.col("missing").isNotNull())
 
 
-def check_credit_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    return credit_reference_problems(_catalog(spark, data_dir), read_table(spark, data_dir, "manual_credits"))
+def check_credit_references(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the credits that do not resolve, for review, and return them."""
+    problems = credit_reference_problems(_catalog(spark, data_dir), read_table(spark, data_dir, "manual_credits"))
+    return store_table(problems, out_dir or scratch_dir(spark, "unresolved_credits"), "unresolved_credits")
 
 
 def merge_credits(tables: dict[str, DataFrame], credits: DataFrame) -> DataFrame:
@@ -228,8 +242,17 @@ def merge_credits(tables: dict[str, DataFrame], credits: DataFrame) -> DataFrame
     return merged.select("role", "id_titulo", "id_persona", order.alias("orden_credito"))
 
 
-def apply_manual_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge_credits(_catalog(spark, data_dir), read_table(spark, data_dir, "manual_credits"))
+def apply_manual_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store both credit bridges with the entered credits merged in; their rows as stored, under their role."""
+    out_dir = out_dir or scratch_dir(spark, "merged_credits")
+    merged = materialize(merge_credits(_catalog(spark, data_dir), read_table(spark, data_dir, "manual_credits")))
+    directors = store_table(
+        merged.where("role = 'director'").select("id_titulo", "id_persona"), out_dir, "titulo_directores")
+    cast = store_table(
+        merged.where("role = 'cast'").select("id_titulo", "id_persona", "orden_credito"), out_dir, "titulo_actores")
+    return directors.select(
+        F.lit("director").alias("role"), "*", F.lit(None).cast("int").alias("orden_credito")
+    ).unionByName(cast.select(F.lit("cast").alias("role"), "*"))
 
 
 # ---------------------------------------------------------------- profiling

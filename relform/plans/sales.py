@@ -31,7 +31,7 @@ from relform.operators.keys import dim_sorted, with_row_ids
 from relform.operators.profile import cell_reduction
 from relform.operators.relations import fk_lookup
 from relform.runtime import materialize, scratch_dir
-from relform.sources.sink import stored_counts, write_table_set
+from relform.sources.sink import store_table, stored_counts, write_table_set
 from relform.sources.tables import read_table
 
 TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date",
@@ -152,8 +152,7 @@ def redundancy_report(original: DataFrame, tables: dict[str, DataFrame]) -> Data
 # ---------------------------------------------------------------- jobs
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Typing starts with a deduplication by src_line, whose shuffle spreads the rows.
-    return read_table(spark, data_dir, "invoice_rows", spread_scan=False)
+    return read_table(spark, data_dir, "invoice_rows")
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +163,10 @@ def sales_typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(spark, data_dir)
 
 
-def sales_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(_raw(spark, data_dir))
+def sales_rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the lines that are not loaded, with their reasons, and return them as stored."""
+    out_dir = out_dir or scratch_dir(spark, "sales_rejected")
+    return store_table(rejected_lines(_raw(spark, data_dir)), out_dir, "rejected_lines")
 
 
 def sales_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +222,8 @@ def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole sales job: stage typed lines, write them and the five tables, count stored rows.
 
+    The share of cells that normalizing removed is stored beside them as ``redundancy_report``.
+
     Re-running over the same input overwrites the same tables with the same rows.
     """
     out_dir = out_dir or scratch_dir(spark, "sales")
@@ -229,6 +232,8 @@ def normalize_sales(spark: SparkSession, data_dir: str, out_dir: str | None = No
     typed = spark.read.parquet(typed_path)
     tables = build_sales_tables(kept_lines(typed), stored=True)
     paths = {"typed_lines": typed_path, **write_table_set(tables, out_dir, SALES_TABLES)}
+    stored = {name: spark.read.parquet(paths[name]) for name in SALES_TABLES}
+    redundancy_report(typed, stored).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/redundancy_report")
     return stored_counts(spark, paths, ["typed_lines", *SALES_TABLES])
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from relform.runtime import read_if_present
 from relform.sources import store
 from relform.sources.csv_io import read_csv_by_header
 
@@ -34,13 +34,10 @@ def bulk_load_ordered(
     previous = store.read_current(spark, root, order)
     merged: dict[str, DataFrame] = {}
     for name in order:
-        loaded = None
-        try:
-            loaded = read_csv_by_header(spark, csv_paths[name], schemas[name])
-            loaded.schema  # resolve now so a missing path fails here
-        except (AnalysisException, KeyError):
+        path = csv_paths.get(name)
+        loaded = path and read_if_present(lambda path=path, name=name: read_csv_by_header(spark, path, schemas[name]))
+        if loaded is None:
             warnings.warn(f"no file for table {name}; skipped")
-            loaded = None
         if name in previous and loaded is not None:
             merged[name] = previous[name].unionByName(loaded)
         elif loaded is not None:

@@ -29,6 +29,13 @@ def write_table_set(
     return paths
 
 
+def store_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a table to the new folder ``out_dir/<name>`` and return it as stored."""
+    path = f"{out_dir.rstrip('/')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stored_counts(spark: SparkSession, paths: Mapping[str, str], order: Sequence[str] | None = None) -> DataFrame:
     """One row per table with the number of rows stored at its path (read back)."""
     frames = [

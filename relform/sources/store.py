@@ -18,10 +18,11 @@ import uuid
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relform.runtime import read_if_present
+
 
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -33,9 +34,8 @@ def version_dir(root: str, version: str) -> str:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version, or None when nothing was published yet."""
-    try:
-        recs = spark.read.text(f"{root.rstrip('/')}/_published")
-    except AnalysisException:
+    recs = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_published"))
+    if recs is None:
         return None
     row = recs.agg(F.max("value").alias("v")).first()
     return row["v"] if row else None
@@ -54,10 +54,10 @@ def read_version(spark: SparkSession, root: str, version: str | None, names: Seq
     if version is None:
         return out
     for name in names:
-        try:
-            out[name] = spark.read.parquet(f"{version_dir(root, version)}/{name}")
-        except AnalysisException:
-            continue
+        path = f"{version_dir(root, version)}/{name}"
+        table = read_if_present(lambda path=path: spark.read.parquet(path))
+        if table is not None:
+            out[name] = table
     return out
 
 
@@ -81,7 +81,7 @@ def count_tables(
 
     A view is present when all the tables it reads are present.
     """
-    frames = []
+    frames = [spark.createDataFrame([], "table_name string, n_rows bigint, present boolean")]
     for name in names:
         if name in tables:
             frames.append(
@@ -114,8 +114,10 @@ def count_stored(
     """Counts of tables stored as ``root/<name>`` Parquet folders (and views over them)."""
     tables = {}
     for name in names:
-        try:
-            tables[name] = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-        except AnalysisException:
+        path = f"{root.rstrip('/')}/{name}"
+        table = read_if_present(lambda path=path: spark.read.parquet(path))
+        if table is None:
             warnings.warn(f"table {name} is missing under {root}")
+        else:
+            tables[name] = table
     return count_tables(spark, tables, names, views)

@@ -49,28 +49,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    The cleaning of the flat inputs is CPU-bound per row (regular expressions,
-    date parsing, list splitting); a single large file with one row group would
-    otherwise be cleaned by one task.  Scans that already have enough splits are
-    returned unchanged, so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_scan: bool = True) -> DataFrame:
-    """Read one raw table; the three flat inputs are read with their declared schemas.
-
-    Pass ``spread_scan=False`` when the first step is itself a shuffle (such as a
-    deduplication by key), which spreads the rows anyway.
-    """
-    reader = spark.read
-    if name in DECLARED:
-        df = reader.schema(DECLARED[name]).parquet(table_path(data_dir, name))
-        return spread(df) if spread_scan else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table; the three flat inputs are read with their declared schemas."""
+    reader = spark.read.schema(DECLARED[name]) if name in DECLARED else spark.read
     return reader.parquet(table_path(data_dir, name))

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +27,7 @@ from relform.operators.entities import keep_first
 from relform.operators.keys import dim_sorted, with_row_ids
 from relform.plans.encounters import PATIENT_COLUMNS, filled_stays, patient_fields
 from relform.plans.sales import TABLE_COLUMNS, kept_lines, typed_lines
-from relform.runtime import materialize
+from relform.runtime import materialize, read_if_present
 from relform.sources.tables import ICU_ROWS, INVOICE_ROWS
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,11 +35,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (None when there are none yet)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch") < batch_id).drop("batch")
+    df = read_if_present(lambda: spark.read.parquet(path))
+    return None if df is None else df.where(F.col("batch") < batch_id).drop("batch")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -125,25 +125,14 @@ def test_round_trip_counts_compares_multisets(spark):
     assert tuple(round_trip_counts(empty, empty).first()) == (0, 0, True)
 
 
-def test_with_row_ids_range_path_matches_a_global_order(spark):
-    # A small bound forces the range-partitioned, checkpointed path.
-    n = 20000
-    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), (F.col("id") % 3).alias("g")).repartition(13)
-    got = with_row_ids(df, ["g", "k"], "rid", small_rows=100).select("g", "k", "rid").collect()
-    expected = sorted((r["g"], r["k"]) for r in df.collect())
-    assert sorted((r["rid"], r["g"], r["k"]) for r in got) == [(i + 1, g, k) for i, (g, k) in enumerate(expected)]
-
-
-def test_with_row_ids_range_path_scalar_start(spark):
-    df = spark.createDataFrame([(i,) for i in (40, 10, 30, 20, 50)], "k long")
-    start = df.agg(F.max("k")).first()[0] + 1
-    got = sorted(tuple(r) for r in with_row_ids(df, ["k"], "id", start=F.lit(start), small_rows=2).collect())
-    assert got == [(10, 51), (20, 52), (30, 53), (40, 54), (50, 55)]
+def test_with_row_ids_orders_by_several_columns(spark):
+    n = 5000
+    df = spark.range(n).select((F.col("id") % 7).alias("g"), (F.col("id") * 31 % n).alias("k"), F.lit("x").alias("v"))
+    got = with_row_ids(df, ["g", "k"], "rid").select("g", "k", "rid").collect()
+    assert [r["rid"] for r in sorted(got)] == list(range(1, n + 1))
 
 
-def test_with_row_ids_releases_its_input_cache(spark):
-    df = spark.range(500).select(F.col("id").alias("k"))
-    for bound in (10, 1000):
-        numbered = with_row_ids(df, ["k"], "rid", small_rows=bound)
-        assert numbered.count() == 500
-        assert not df.storageLevel.useMemory and not df.storageLevel.useDisk
+def test_with_row_ids_scalar_start(spark):
+    df = spark.createDataFrame([(i,) for i in (5, 3, 9)], "k long")
+    got = sorted(tuple(r) for r in with_row_ids(df, ["k"], "id", start=F.lit(41)).collect())
+    assert got == [(3, 41), (5, 42), (9, 43)]
