@@ -25,6 +25,8 @@ from relform.sources.tables import read_table
 _ANCHOR = 16
 _ANCHORS, _PIECES = 1, 2
 _CHUNK = 1 << 18
+#: Pieces that share one suffix array; more only when a single anchor has more.
+_BATCH = 3_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, 256, np.uint64)
 
@@ -199,9 +201,13 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 50) -> DataFrame:
         _, at, count = np.unique(pieces["key"], return_inverse=True, return_counts=True)
         several = np.flatnonzero(count[at] > 1)
         gone = np.zeros((len(pieces), kind["text"].shape[0]), bool)
-        if len(several):
-            own = pieces[several]
-            gone[several] = covered_by_earlier(own["text"], own["size"], own["owner"], least)
+        # Equal strings have equal anchors, so batches that end between two anchors miss none.
+        ends = np.append(np.flatnonzero(np.diff(pieces["key"][several])) + 1, len(several))
+        start = 0
+        while start < len(several):
+            end = ends[np.searchsorted(ends, min(start + _BATCH, len(several)))]
+            own, start = several[start:end], end
+            gone[own] = covered_by_earlier(pieces["text"][own], pieces["size"][own], pieces["owner"][own], least)
         late = everything["owner"] > pieces["owner"][which]
         whole = np.arange(gone.shape[1]) < everything["size"][:, None]
         packed = np.packbits(gone[which] | (late[:, None] & whole), axis=1)
