@@ -24,6 +24,7 @@ from relform.sources.tables import read_table
 
 _ANCHOR = 16
 _ANCHORS, _PIECES = 1, 2
+#: Bytes that are hashed at a time, also inside a long text.
 _CHUNK = 1 << 18
 #: Pieces that share one suffix array; more only when a single anchor has more.
 _BATCH = 3_000
@@ -92,11 +93,12 @@ def covered_by_earlier(pieces: np.ndarray, sizes: np.ndarray, owners: np.ndarray
 def _cut(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first, last, anchor hash): runs of ``least``-byte strings that share an anchor, by where they start.
 
-    ``ends`` are the ends of the texts in ``data``; no string crosses them.
+    ``ends`` are the ends of texts in ``data``; no string crosses them.  Anchors are the
+    lowest-hashed strings, so their hashes are scrambled again to spread over all values.
     """
     count = len(data) - least + 1
     inside = np.ones(max(0, count), bool)
-    for end in ends[:-1]:
+    for end in ends:
         inside[max(0, end - least + 1) : end] = False
     starts = np.flatnonzero(inside)
     if not len(starts):
@@ -115,7 +117,7 @@ def _cut(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np
         span += step
     anchor = starts + shift[starts]
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    return starts[new], starts[np.append(new[1:], len(starts)) - 1], mix(hashes[anchor[new]])
+    return starts[new], starts[np.append(new[1:], len(starts)) - 1], mix(~mix(hashes[anchor[new]]))
 
 
 class _Bytes:
@@ -127,12 +129,12 @@ class _Bytes:
         self.sizes = np.array([len(t) for t in texts])
         self.data = np.frombuffer(b"".join([*texts, bytes(self.width)]), np.uint8)
         ends = np.cumsum(self.sizes)
-        cuts, start, since = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0, 0
-        for k, end in enumerate(ends, 1):
-            if end - start >= _CHUNK or k == len(ends):
-                first, last, keys = _cut(self.data[start:end], ends[since:k] - start, least)
-                cuts.append((first + start, last + start, keys))
-                start, since = end, k
+        cuts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+        for start in range(0, int(ends[-1]), _CHUNK):
+            stop = min(start + _CHUNK + least - 1, int(ends[-1]))
+            inner = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, stop)]
+            first, last, keys = _cut(self.data[start:stop], inner - start, least)
+            cuts.append((first + start, last + start, keys))
         self.first, self.last, self.keys = (np.concatenate(part) for part in zip(*cuts, strict=True))
         self.owner = np.array(owners, np.int64)[np.searchsorted(ends, self.first, "right")]
 
