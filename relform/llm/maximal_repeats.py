@@ -30,6 +30,7 @@ _CHUNK = 1 << 18
 _BATCH = 3_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, 256, np.uint64)
+_BYTE_32 = (_BYTE >> np.uint64(16)).astype(np.uint32)
 
 
 def repeat_intervals(common: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -94,7 +95,7 @@ def _cut(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np
     """(first, last, anchor hash): runs of ``least``-byte strings that share an anchor, by where they start.
 
     ``ends`` are the ends of texts in ``data``; no string crosses them.  Anchors are the
-    lowest-hashed strings, so their hashes are scrambled again to spread over all values.
+    strings with the lowest hashes, so their keys come from another hash, which spreads them evenly.
     """
     count = len(data) - least + 1
     inside = np.ones(max(0, count), bool)
@@ -103,21 +104,24 @@ def _cut(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np
     starts = np.flatnonzero(inside)
     if not len(starts):
         return starts, starts, starts.astype(np.uint64)
-    hashes, span = _BYTE[data], 1
+    hashes, span = _BYTE_32[data], 1
     while span < _ANCHOR:
-        hashes = hashes[:-span] * np.uint64(pow(_FACTOR, span, 1 << 64)) + hashes[span:]
+        hashes = hashes[:-span] * np.uint32(pow(_FACTOR, span, 1 << 32)) + hashes[span:]
         span *= 2
-    low, span, wide = (mix(hashes) >> np.uint64(32)).astype(np.uint32), 1, least - _ANCHOR + 1
-    shift = np.zeros(len(low), np.uint16)
+    hashes ^= hashes >> np.uint32(16)
+    hashes *= np.uint32(_FACTOR & 0xFFFFFFFF)
+    # With the place in the lower half, the smallest value is the first of equal hashes.
+    low = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    span, wide = 1, least - _ANCHOR + 1
     while span < wide:
         step = min(span, wide - span)
-        right = low[step:] < low[:-step]
-        shift = np.where(right, shift[step:] + np.uint16(step), shift[:-step])
         low = np.minimum(low[step:], low[:-step])
         span += step
-    anchor = starts + shift[starts]
+    anchor = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    return starts[new], starts[np.append(new[1:], len(starts)) - 1], mix(~mix(hashes[anchor[new]]))
+    halves = np.lib.stride_tricks.sliding_window_view(data, _ANCHOR)[anchor[new]].view(np.uint64)
+    keys = mix(mix(halves[:, 0]) * np.uint64(_FACTOR) + halves[:, 1])
+    return starts[new], starts[np.append(new[1:], len(starts)) - 1], keys
 
 
 class _Bytes:
@@ -223,10 +227,12 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 50) -> DataFrame:
         if len(shared):
             packed = received(answers, _PIECES, "keys", np.uint8).reshape(len(pieces), -1)
             late = text.owner[shared] > pieces["owner"][which]
+            touched = np.flatnonzero(late | packed.any(axis=1)[which])
+            first, late, which = text.first[shared[touched]], late[touched], which[touched]
+            packed, whole = packed[which], np.where(late, pieces["size"][which], 0)
             for column in range(text.width):
                 bit = packed[:, column // 8] >> (7 - column % 8) & 1
-                hit = (bit[which] == 1) | (late & (column < pieces["size"][which]))
-                gone[text.first[shared[hit]] + column] = True
+                gone[first[(bit == 1) | (column < whole)] + column] = True
         out, start = [], 0
         for size in text.sizes:
             own = gone[start : start + size]
