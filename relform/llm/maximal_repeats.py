@@ -12,6 +12,7 @@ occurrences are used, not just neighbouring ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -134,8 +135,12 @@ class _Bytes:
         self.data = np.frombuffer(b"".join([*texts, bytes(self.width)]), np.uint8)
         ends = np.cumsum(self.sizes)
         cuts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-        for start in range(0, int(ends[-1]), _CHUNK):
-            stop = min(start + _CHUNK + least - 1, int(ends[-1]))
+        bounds = [0]
+        for begin, end in zip((ends - self.sizes).tolist(), ends.tolist(), strict=True):
+            if end - bounds[-1] > _CHUNK:  # at fixed places of a long text, so that the order of rows has no effect
+                bounds += range(begin, end, _CHUNK)
+        for start, stop in pairwise([*bounds, int(ends[-1])]):
+            stop = min(stop + least - 1, int(ends[-1]))
             inner = ends[np.searchsorted(ends, start, "right") : np.searchsorted(ends, stop)]
             first, last, keys = _cut(self.data[start:stop], inner - start, least)
             cuts.append((first + start, last + start, keys))

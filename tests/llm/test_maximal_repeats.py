@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 
 from relform.llm import blocks, maximal_repeats
 
@@ -80,3 +81,17 @@ def test_equals_all_strings(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert maximal_repeats.remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_order_of_rows_does_not_change_the_pieces(monkeypatch):
+    monkeypatch.setattr(maximal_repeats, "_CHUNK", 100)
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh ", k=k)).encode() for k in (700, 0, 60, 95, 30, 0, 240, 99)]
+
+    def pieces(order):
+        block = pd.DataFrame({"doc_id": order, "text": [texts[i] for i in order]})
+        cut = maximal_repeats._Bytes(block, 50)
+        begin = np.repeat(np.cumsum(cut.sizes) - cut.sizes, cut.sizes)[cut.first]
+        return sorted(zip(cut.owner, cut.first - begin, cut.last - begin, cut.keys, strict=True))
+
+    assert pieces([0, 1, 2, 3, 4, 5, 6, 7]) == pieces([5, 3, 6, 7, 2, 0, 4, 1])
