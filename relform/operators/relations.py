@@ -34,6 +34,18 @@ def fk_lookup(
     return joined.drop(key_col) if drop_key else joined
 
 
+def scalar_lookup(df: DataFrame, key_col: str, dim: DataFrame, dim_key: str, dim_id: str) -> DataFrame:
+    """Attach the one id of ``key_col``; a key in use that several dimension rows match is an error.
+
+    NULL or unmatched keys give NULL, and every input row is kept once.
+    """
+    single = dim.groupBy(F.col(dim_key).alias("__k")).agg(
+        F.min(dim_id).alias("__id"), F.count(F.lit(1)).alias("__n"))
+    several = F.raise_error(F.concat(F.lit(f"several rows have {dim_key} = "), F.col("__k").cast("string")))
+    found = F.when(F.col("__n") > 1, several.cast(dim.schema[dim_id].dataType)).otherwise(F.col("__id"))
+    return df.join(single, df[key_col] == single["__k"], "left").withColumn(dim_id, found).drop("__k", "__id", "__n")
+
+
 def explode_positions(df: DataFrame, id_col: str, array_col: str, item_col: str = "item") -> DataFrame:
     """(id, pos 1-based, item) for each element of an array column; empty arrays give no rows."""
     return df.select(id_col, F.posexplode(array_col).alias("__pos", item_col)).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relform.operators.entities import keep_first, most_frequent
 from relform.operators.keys import append_new_values, with_row_ids
-from relform.operators.relations import fk_lookup
+from relform.operators.relations import fk_lookup, scalar_lookup
 from relform.plans.catalog import build_bridges, clean_rows, keyed_rows
 from relform.plans.catalog import build_titles as _titles_from_base
 from relform.plans.sales import TABLE_COLUMNS, build_sales_tables, kept_lines, typed_lines
@@ -152,7 +152,7 @@ def insert_intake(
     fresh = intake if consumed is None else intake.join(consumed.select("intake_id"), "intake_id", "left_anti")
     start = _max_id(patients, "id_paciente") + 1
     ided = with_row_ids(fresh, ["intake_id"], "id_paciente", start=start)
-    named = fk_lookup(ided, "insurer_name", insurers, "nombre_aseguradora", "id_aseguradora")
+    named = scalar_lookup(ided, "insurer_name", insurers, "nombre_aseguradora", "id_aseguradora")
     return named.select(
         "id_paciente",
         F.col("first_name").alias("nombre"),

@@ -1,7 +1,7 @@
 """ICU stays: one flat row per stay to eleven tables.
 
-Flow: fill defaults (body system, admission source, unit, age) and recode gender,
-number every stay by ``src_line`` once (one checkpoint), then derive
+Flow: fill defaults (body system, admission source, unit, age) and recode gender in the
+only read of the input, number every stay by ``src_line``, then derive
 
 * four catalogs: specialties, insurers and rooms numbered by first appearance, and
   the fixed medication list,
@@ -26,7 +26,7 @@ from relform.operators.keys import dim_first_seen, with_row_ids
 from relform.operators.profile import cell_reduction
 from relform.operators.relations import fk_lookup
 from relform.plans.tableset import TableSet
-from relform.runtime import scratch_dir
+from relform.runtime import materialize, scratch_dir
 from relform.sources.literal import literal_table
 from relform.sources.sink import stored_counts, write_table_set
 from relform.sources.tables import ICU_ROWS, read_table
@@ -166,14 +166,21 @@ DOCTOR_COLUMNS = ("id_medico", "nombre", "apellido", "cedula_profesional", "id_e
                   "telefono", "email")
 
 
-def numbered_stays(stays: DataFrame, patients: DataFrame, doctors: DataFrame, rooms_by_unit: DataFrame) -> DataFrame:
-    """Every stay with its number n (by src_line) and the ids of its patient, doctor and room."""
-    n = with_row_ids(stays, ["src_line"], "n")
-    n = n.join(patients.select("patient_id", "id_paciente"), "patient_id", "left")
+def resolved_stays(numbered: DataFrame, patients: DataFrame, doctors: DataFrame, rooms_by_unit: DataFrame) -> DataFrame:
+    """Every numbered stay with the ids of its patient, doctor and room."""
+    n = numbered.join(patients.select("patient_id", "id_paciente"), "patient_id", "left")
     n = n.join(doctors.select("hospital_id", "id_medico"), "hospital_id", "left")
     return n.join(rooms_by_unit, "unit", "left")
 
 
+def prescriptions(numbered: DataFrame, as_of: datetime.datetime) -> DataFrame:
+    """One prescription per stay, under the clinical record with the same number."""
+    return numbered.select(
+        F.col("n").alias("id_receta"), F.col("n").alias("id_historial"),
+        F.to_date(days_before(as_of, 30)).alias("fecha_emision"),
+    )
+
+
 def prescription_details(numbered: DataFrame) -> DataFrame:
     """One detail per prescription: the first medication with a fixed dose and length."""
     return numbered.select(
@@ -183,7 +190,8 @@ def prescription_details(numbered: DataFrame) -> DataFrame:
     )
 
 
-def build_children(numbered: DataFrame, as_of: datetime.datetime) -> dict[str, DataFrame]:
+def build_visits(numbered: DataFrame, as_of: datetime.datetime) -> dict[str, DataFrame]:
+    """The three tables per stay that name its patient, doctor or room."""
     base_ts = days_before(as_of, 30)
     return {
         "citas_medicas": numbered.select(
@@ -199,36 +207,40 @@ def build_children(numbered: DataFrame, as_of: datetime.datetime) -> dict[str, D
             F.concat(F.lit("Síntomas de "), F.col("body_system")).alias("sintomas"),
             F.concat(F.lit("Diagnóstico APACHE: "), F.col("body_system")).alias("diagnostico"),
         ),
-        "recetas_medicas": numbered.select(
-            F.col("n").alias("id_receta"), F.col("n").alias("id_historial"),
-            F.to_date(base_ts).alias("fecha_emision"),
-        ),
-        "detalles_recetas": prescription_details(numbered),
     }
 
 
 def build_encounters(raw: DataFrame, as_of: datetime.datetime | str | None = None) -> TableSet:
-    """All eleven tables from raw ICU rows, each built on first use."""
+    """All eleven tables from raw ICU rows, each built on first use.
+
+    The filled stays and the stays with their resolved parents are stored once and shared.
+    """
     spark = raw.sparkSession
-    stays = filled_stays(raw)
     when = _as_of(as_of)
     t: TableSet
 
-    def child(name: str) -> DataFrame:
-        return build_children(t["__numbered"], when)[name]
+    def visits(name: str) -> DataFrame:
+        return build_visits(t["__resolved"], when)[name]
 
     t = TableSet({
-        "cat_especialidades": lambda: build_specialties(stays),
-        "cat_aseguradoras": lambda: build_insurers(stays),
-        "__rooms": lambda: room_ids(stays),
-        "cat_habitaciones": lambda: build_rooms(stays, t["__rooms"]),
+        "__stays": lambda: materialize(filled_stays(raw)),
+        "__numbered": lambda: with_row_ids(t["__stays"], ["src_line"], "n"),
+        "cat_especialidades": lambda: build_specialties(t["__stays"]),
+        "cat_aseguradoras": lambda: build_insurers(t["__stays"]),
+        "__rooms": lambda: room_ids(t["__stays"]),
+        "cat_habitaciones": lambda: build_rooms(t["__stays"], t["__rooms"]),
         "cat_medicamentos": lambda: build_medications(spark),
-        "__doctors": lambda: build_doctors(stays, t["cat_especialidades"]),
-        "__patients": lambda: build_patients(stays, t["cat_aseguradoras"]),
+        "__doctors": lambda: build_doctors(t["__stays"], t["cat_especialidades"]),
+        "__patients": lambda: build_patients(t["__stays"], t["cat_aseguradoras"]),
         "medicos": lambda: t["__doctors"].select(*DOCTOR_COLUMNS),
         "pacientes": lambda: t["__patients"].select(*PATIENT_COLUMNS),
-        "__numbered": lambda: numbered_stays(stays, t["__patients"], t["__doctors"], t["__rooms"]),
-        **{name: (lambda name=name: child(name)) for name in CHILD_TABLES},
+        "__resolved": lambda: materialize(
+            resolved_stays(t["__numbered"], t["__patients"], t["__doctors"], t["__rooms"])),
+        "citas_medicas": lambda: visits("citas_medicas"),
+        "ingresos_hospitalarios": lambda: visits("ingresos_hospitalarios"),
+        "historiales_clinicos": lambda: visits("historiales_clinicos"),
+        "recetas_medicas": lambda: prescriptions(t["__numbered"], when),
+        "detalles_recetas": lambda: prescription_details(t["__numbered"]),
     })
     return t
 

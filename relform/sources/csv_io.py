@@ -64,14 +64,21 @@ def write_csv_tables(tables: Mapping[str, DataFrame], out_dir: str, order: Seque
     return paths
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; a missing path is an error."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read headed CSV with a declared schema; a missing path is an error.
+
+    Without ``multi_line``, no field may hold a line break, and large files are read by many tasks.
+    """
+    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every column as text, named by the header; a leading byte-order mark is dropped."""
-    df = spark.read.options(**READ_OPTIONS).option("encoding", encoding).option("inferSchema", "false").csv(path)
+def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+    """Every column as text, named by the header; a leading byte-order mark is dropped.
+
+    ``multi_line`` is as in ``read_csv_typed``.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).option("encoding", encoding)
+    df = reader.option("inferSchema", "false").csv(path)
     return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
 
 
