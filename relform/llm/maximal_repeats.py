@@ -203,7 +203,7 @@ def remove_repeated_bytes(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def ask_pieces(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         _, pieces, _ = _Bytes(block, least).pieces(answers)
-        return post(key[0], _PIECES, pieces["key"], blocks, pieces)
+        return post(key[0], _PIECES, pieces["key"], blocks, pieces).assign(keys=b"")  # each piece holds its key
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         posted = [np.frombuffer(o, kind) for o in group["owners"]]
