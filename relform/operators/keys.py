@@ -99,6 +99,21 @@ def factorize(df: DataFrame, value_col: str, ord_col: str, code_col: str) -> Dat
     return df.join(codes, df[value_col].eqNullSafe(codes["__v"]), "left").drop("__v")
 
 
+def new_values(
+    existing: DataFrame,
+    candidates: DataFrame,
+    id_col: str,
+    name_col: str,
+    order_by: OrderSpec | None = None,
+) -> DataFrame:
+    """(id_col, name_col) of the values a dimension lacks, numbered after its current maximum
+    in ``order_by`` order (default: the value itself).
+    """
+    fresh = candidates.join(existing.select(name_col), name_col, "left_anti")
+    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).first()[0]
+    return with_row_ids(fresh, order_by or [name_col], id_col, start=start).select(id_col, name_col)
+
+
 def append_new_values(
     existing: DataFrame,
     candidates: DataFrame,
@@ -111,7 +126,4 @@ def append_new_values(
 
     Running it again with the same candidates adds nothing.
     """
-    fresh = candidates.join(existing.select(name_col), name_col, "left_anti")
-    start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).first()[0]
-    added = with_row_ids(fresh, order_by or [name_col], id_col, start=start)
-    return existing.unionByName(added.select(*existing.columns))
+    return existing.unionByName(new_values(existing, candidates, id_col, name_col, order_by))

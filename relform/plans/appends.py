@@ -2,30 +2,53 @@
 
 Existing rows and ids never change.  New dimension values get ids after the
 current maximum; new rows (titles, items, patients) continue their id sequence
-in source order.  Every append records which source lines (or intake rows) it
-consumed, so running it again with the same batch adds nothing.
+in source order.  The tables live in a growing store: an append writes only its new
+rows, and they count once all its tables are written.  Each append also records the
+source lines (or intake rows) it consumed, so running it again adds nothing, also
+after a stop between two tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relform.operators.entities import keep_first, most_frequent
-from relform.operators.keys import append_new_values, with_row_ids
-from relform.operators.relations import fk_lookup, scalar_lookup
-from relform.plans.catalog import build_bridges, clean_rows, keyed_rows
+from relform.operators.keys import new_values, with_row_ids
+from relform.operators.relations import fk_lookup, scalar_lookup, union_all
+from relform.plans.catalog import CATALOG_TABLES, build_bridges, clean_rows, keyed_rows
 from relform.plans.catalog import build_titles as _titles_from_base
 from relform.plans.sales import TABLE_COLUMNS, build_sales_tables, kept_lines, typed_lines
 from relform.plans.encounters import PATIENT_COLUMNS
 from relform.functions.labels import RATING_FALLBACK, RATING_LABELS, label_lookup, type_label
-from relform.runtime import materialize
+from relform.runtime import materialize, scratch_dir
+from relform.sources.store import append_tables, read_appended
 
 
 def _max_id(df: DataFrame, col: str) -> int:
     return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
 
 
+def _append(
+    root: str,
+    raw_batch: DataFrame,
+    names: Sequence[str],
+    lines: str,
+    first: Callable[[DataFrame], dict[str, DataFrame]],
+    later: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]],
+) -> dict[str, DataFrame]:
+    """Store what a batch adds, unless its ``lines`` table shows nothing new; returns all stored tables."""
+    spark = raw_batch.sparkSession
+    state = read_appended(spark, root, names)
+    added = later(state, raw_batch) if state else first(raw_batch)
+    if state and added[lines].isEmpty():
+        return state
+    append_tables(spark, root, added)
+    return read_appended(spark, root, names)
+
+
 # ---------------------------------------------------------------- sales
 
 def sales_state(raw_batch: DataFrame) -> dict[str, DataFrame]:
@@ -38,36 +61,40 @@ def sales_state(raw_batch: DataFrame) -> dict[str, DataFrame]:
     return {k: materialize(v) for k, v in tables.items()}
 
 
-def append_sales(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
-    """Append a later batch of raw lines: parents first, then items continuing item_id."""
-    kept = kept_lines(typed_lines(raw_batch)).join(state["item_lines"].select("src_line"), "src_line", "left_anti")
-    kept = materialize(kept)
-    out = dict(state)
-    countries = append_new_values(
+def new_sales_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows that a later batch of raw lines adds to each table, parents first."""
+    kept = materialize(
+        kept_lines(typed_lines(raw_batch)).join(state["item_lines"].select("src_line"), "src_line", "left_anti"))
+    countries = new_values(
         state["countries"], kept.where(F.col("country").isNotNull()).select(F.col("country").alias("country_name")).distinct(),
         "country_id", "country_name",
     )
-    out["countries"] = materialize(countries)
     new_customers = keep_first(
         kept.join(state["customers"].select("customer_id"), "customer_id", "left_anti"),
         ["customer_id"], "src_line", ["country"],
     )
-    added_customers = fk_lookup(new_customers, "country", out["countries"], "country_name", "country_id")
-    out["customers"] = state["customers"].unionByName(added_customers.select(*TABLE_COLUMNS["customers"]))
+    customers = fk_lookup(
+        new_customers, "country", state["countries"].unionByName(countries), "country_name", "country_id")
     new_codes = kept.join(state["products"].select("stock_code"), "stock_code", "left_anti")
-    out["products"] = state["products"].unionByName(most_frequent(new_codes, "stock_code", "description"))
     new_invoices = keep_first(
         kept.where(F.col("invoice_no").isNotNull()).join(state["invoices"].select("invoice_no"), "invoice_no", "left_anti"),
         ["invoice_no"], "src_line", ["customer_id", "invoice_date"],
     )
-    out["invoices"] = state["invoices"].unionByName(
-        new_invoices.select("invoice_no", "customer_id", F.date_format("invoice_date", "yyyy-MM-dd HH:mm:ss").alias("invoice_date"))
-    )
-    start = _max_id(state["invoice_items"], "item_id") + 1
-    items = with_row_ids(kept, ["src_line"], "item_id", start=start)
-    out["invoice_items"] = state["invoice_items"].unionByName(items.select(*TABLE_COLUMNS["invoice_items"]))
-    out["item_lines"] = state["item_lines"].unionByName(items.select("item_id", "src_line"))
-    return {k: materialize(v) for k, v in out.items()}
+    items = with_row_ids(kept, ["src_line"], "item_id", start=_max_id(state["invoice_items"], "item_id") + 1)
+    return {
+        "countries": countries,
+        "customers": customers.select(*TABLE_COLUMNS["customers"]),
+        "products": most_frequent(new_codes, "stock_code", "description"),
+        "invoices": new_invoices.select(
+            "invoice_no", "customer_id", F.date_format("invoice_date", "yyyy-MM-dd HH:mm:ss").alias("invoice_date")),
+        "invoice_items": items.select(*TABLE_COLUMNS["invoice_items"]),
+        "item_lines": items.select("item_id", "src_line"),
+    }
+
+
+def append_sales(root: str, raw_batch: DataFrame) -> dict[str, DataFrame]:
+    """Append raw lines to the sales tables stored under ``root``; the first batch creates them."""
+    return _append(root, raw_batch, [*TABLE_COLUMNS, "item_lines"], "item_lines", sales_state, new_sales_rows)
 
 
 # ---------------------------------------------------------------- catalog
@@ -99,44 +126,45 @@ def catalog_state(raw_batch: DataFrame) -> dict[str, DataFrame]:
     return {k: materialize(v) for k, v in tables.items()}
 
 
-def _append_first_seen(existing: DataFrame, rows: DataFrame, value: str, id_col: str, name_col: str) -> DataFrame:
+def _new_first_seen(existing: DataFrame, rows: DataFrame, value: str, id_col: str, name_col: str) -> DataFrame:
     firsts = rows.where(F.col(value).isNotNull()).groupBy(F.col(value).alias(name_col)).agg(
         F.min("src_line").alias("__first")
     )
-    return append_new_values(existing.select(id_col, name_col), firsts, id_col, name_col, order_by=["__first"])
-
-
-def append_catalog(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
-    """Append later title rows: dimensions first, then titles (ids continue) and bridges."""
-    rows = clean_rows(keyed_rows(raw_batch)).join(state["title_lines"].select("src_line"), "src_line", "left_anti")
-    rows = materialize(rows)
-    out = dict(state)
-    types = _append_first_seen(state["cat_tipos_contenido"], rows, "type_code", "id_tipo", "nombre_tipo")
-    out["cat_tipos_contenido"] = materialize(types.select("*", type_label("nombre_tipo").alias("descripcion")))
-    ratings = _append_first_seen(state["cat_clasificaciones"], rows, "rating_code", "id_clasificacion", "codigo")
-    out["cat_clasificaciones"] = materialize(
-        ratings.select("*", label_lookup("codigo", RATING_LABELS, RATING_FALLBACK).alias("descripcion"))
-    )
+    return new_values(existing, firsts, id_col, name_col, order_by=["__first"])
+
+
+def new_catalog_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows that later title rows add to each table: dimensions, then titles (ids continue) and bridges."""
+    rows = materialize(
+        clean_rows(keyed_rows(raw_batch)).join(state["title_lines"].select("src_line"), "src_line", "left_anti"))
 
     def items(cols: list[str], name: str) -> DataFrame:
-        parts = [rows.select(F.explode(f"{c}_items").alias(name)) for c in cols]
-        out_df = parts[0]
-        for p in parts[1:]:
-            out_df = out_df.unionByName(p)
-        return out_df.distinct()
-
-    out["cat_paises"] = materialize(append_new_values(state["cat_paises"], items(["country"], "nombre"), "id_pais", "nombre"))
-    out["cat_generos"] = materialize(append_new_values(state["cat_generos"], items(["listed_in"], "nombre"), "id_genero", "nombre"))
-    out["personas"] = materialize(append_new_values(
-        state["personas"], items(["director", "cast"], "nombre_completo"), "id_persona", "nombre_completo"))
-    start = _max_id(state["titulos"], "id_titulo") + 1
-    base = with_row_ids(rows, ["src_line"], "id_titulo", start=start)
-    out["titulos"] = state["titulos"].unionByName(
-        _titles_from_base(base, out["cat_tipos_contenido"], out["cat_clasificaciones"]))
-    for name, bridge in build_bridges(base, out["personas"], out["cat_paises"], out["cat_generos"]).items():
-        out[name] = state[name].unionByName(bridge)
-    out["title_lines"] = state["title_lines"].unionByName(base.select("id_titulo", "src_line"))
-    return {k: materialize(v) for k, v in out.items()}
+        return union_all([rows.select(F.explode(f"{c}_items").alias(name)) for c in cols]).distinct()
+
+    types = _new_first_seen(state["cat_tipos_contenido"], rows, "type_code", "id_tipo", "nombre_tipo")
+    ratings = _new_first_seen(state["cat_clasificaciones"], rows, "rating_code", "id_clasificacion", "codigo")
+    added = {
+        "cat_tipos_contenido": types.select("*", type_label("nombre_tipo").alias("descripcion")),
+        "cat_clasificaciones": ratings.select(
+            "*", label_lookup("codigo", RATING_LABELS, RATING_FALLBACK).alias("descripcion")),
+        "cat_paises": new_values(state["cat_paises"], items(["country"], "nombre"), "id_pais", "nombre"),
+        "cat_generos": new_values(state["cat_generos"], items(["listed_in"], "nombre"), "id_genero", "nombre"),
+        "personas": new_values(
+            state["personas"], items(["director", "cast"], "nombre_completo"), "id_persona", "nombre_completo"),
+    }
+    known = {name: state[name].unionByName(table) for name, table in added.items()}
+    base = with_row_ids(rows, ["src_line"], "id_titulo", start=_max_id(state["titulos"], "id_titulo") + 1)
+    return {
+        **added,
+        "titulos": _titles_from_base(base, known["cat_tipos_contenido"], known["cat_clasificaciones"]),
+        **build_bridges(base, known["personas"], known["cat_paises"], known["cat_generos"]),
+        "title_lines": base.select("id_titulo", "src_line"),
+    }
+
+
+def append_catalog(root: str, raw_batch: DataFrame) -> dict[str, DataFrame]:
+    """Append title rows to the catalog tables stored under ``root``; the first batch creates them."""
+    return _append(root, raw_batch, [*CATALOG_TABLES, "title_lines"], "title_lines", catalog_state, new_catalog_rows)
 
 
 # ---------------------------------------------------------------- patients
@@ -167,6 +195,20 @@ def insert_intake(
     )
 
 
+def append_intake(root: str, insurers: DataFrame, intake: DataFrame) -> DataFrame:
+    """Append desk-entered patients to the patient table stored under ``root``.
+
+    Returns all its rows; ``intake_id`` is NULL for patients from other sources.
+    """
+    spark = intake.sparkSession
+    patients = read_appended(spark, root, ["pacientes"])["pacientes"]
+    added = insert_intake(patients, insurers, intake, patients.where("intake_id is not null"))
+    if added.isEmpty():
+        return patients
+    append_tables(spark, root, {"pacientes": added})
+    return read_appended(spark, root, ["pacientes"])["pacientes"]
+
+
 def intake_patient_insert(spark, data_dir: str) -> DataFrame:
     """Desk-entered patients appended after the patients built from the ICU stays."""
     from relform.plans.encounters import build_insurers, build_patients, filled_stays
@@ -174,6 +216,8 @@ def intake_patient_insert(spark, data_dir: str) -> DataFrame:
 
     stays = filled_stays(read_table(spark, data_dir, "icu_rows"))
     insurers = build_insurers(stays)
-    patients = build_patients(stays, insurers)
-    intake = read_table(spark, data_dir, "patient_intake")
-    return insert_intake(patients, insurers, intake).select(*PATIENT_COLUMNS)
+    patients = build_patients(stays, insurers).withColumn("intake_id", F.lit(None).cast("bigint"))
+    root = scratch_dir(spark, "patients")
+    append_tables(spark, root, {"pacientes": patients})
+    stored = append_intake(root, insurers, read_table(spark, data_dir, "patient_intake"))
+    return stored.where("intake_id is not null").select(*PATIENT_COLUMNS)

@@ -9,6 +9,9 @@ A job writes a complete new version beside the current one, checks it, and
 publishes it by appending one record to ``_published``.  Readers take the
 newest published version, so a failed or interrupted job leaves the previous
 version current and complete.  Version names sort by creation time.
+
+A store can also grow by appends: each version then holds only the rows added, and
+readers take all published versions together.  One job at a time may append.
 """
 
 from __future__ import annotations
@@ -71,6 +74,25 @@ def write_version(tables: Mapping[str, DataFrame], root: str, version: str, orde
             tables[name].write.mode("overwrite").parquet(f"{version_dir(root, version)}/{name}")
 
 
+def append_tables(spark: SparkSession, root: str, added: Mapping[str, DataFrame]) -> None:
+    """Add rows to a growing store: they count once all tables are written, or not at all."""
+    version = new_version()
+    write_version(added, root, version, list(added))
+    publish(spark, root, version)
+
+
+def read_appended(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables of a growing store, over every published append; empty before the first one.
+
+    Every append must hold all of ``names`` or leave out the same ones.
+    """
+    records = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_published"))
+    versions = [] if records is None else sorted(r["value"] for r in records.distinct().collect())
+    if not versions:
+        return {}
+    return {name: spark.read.parquet(*(f"{version_dir(root, v)}/{name}" for v in versions)) for name in names}
+
+
 def count_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
