@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents by SimHash fingerprints.
 
-Documents are cut into windows of a few words, about half the shortest item, so that
-a copied item always holds a whole window.  Items are fingerprinted at every offset,
+Documents are cut into windows of a few words, at most half the shortest item, so that
+a copied item holds a whole unchanged window even if words at its ends or a few inside
+are altered.  Items are fingerprinted at every offset,
 which makes up for the fixed cuts.  A 64-bit SimHash lets windows that differ little
 differ in few bits; split into one part more than the allowed number of bits, two
 such fingerprints always agree on some part, so a plain equality join finds every
@@ -24,6 +25,8 @@ from relform.sources.tables import read_table
 PARTS = 4
 RADIUS = PARTS - 1
 SHINGLE = 5
+#: An item of 13 words or more that is altered as far as a similarity of 0.8 allows keeps 11 words in a row.
+WINDOW = 6
 #: Fingerprint rows of the benchmark up to which they are sent to every executor (about 40 bytes each).
 BROADCAST_ROWS = 500_000
 _LANES = 0x0101010101010101
@@ -88,7 +91,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     items = benchmark.where("item_id is not null").select("item_id", words_of(trimmed).alias("item")).where(
         F.size("item") >= 7).distinct()
     shortest = items.agg(F.min(F.size("item"))).first()[0] or 7
-    width = min(8, (shortest + 1) // 2)
+    width = min(WINDOW, shortest // 2)
 
     listed = items.select("item_id", F.explode(_shingles(F.col("item"))).alias("shingle"))
     shared = listed.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))

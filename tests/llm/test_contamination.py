@@ -45,6 +45,17 @@ def test_finds_copies_only(spark, monkeypatch, corpus, rows):
     assert all(text[r["doc_id"]][r["start_word"] :][: len(item[r["item_id"]])] == item[r["item_id"]] for r in exact)
 
 
+@pytest.mark.parametrize("size", [13, 15, 16])
+def test_altered_edge_word_at_every_offset(spark, size):
+    item = [f"i{k}" for k in range(size)]
+    copies = [["other", *item[1:]], [*item[:-1], "other"]]
+    docs = [(2 * at + k, " ".join([*(f"d{j}" for j in range(at)), *copy, "end"]), "x")
+            for at in range(16) for k, copy in enumerate(copies)]
+    got = c.find_benchmark_items(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item), "x")], ITEMS), 0.8)
+    assert sorted(r["doc_id"] for r in got.collect()) == list(range(32))
+
+
 def test_fingerprint_counts_bits(spark):
     words = [f"w{i}" for i in range(8)]
     frame = spark.createDataFrame([(words,)], "w array<string>")
