@@ -10,7 +10,8 @@ pair within the radius.
 
 A match only says where an item may stand.  The document's words at that place, as
 many as the item has, are then compared with the item by weighted shingles: a shingle
-counts less the more items share it.
+counts less the more items share it, and a foreign one as much as the item's own do on
+average.
 
 Everything is built from Spark's own functions.
 """
@@ -120,10 +121,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
                        lambda total, s: total + F.try_element_at("weights", s))
     own = F.aggregate(F.map_values("weights"), F.lit(0.0), lambda total, w: total + w)
     other = F.size(F.filter(found, lambda s: ~F.map_contains_key("weights", s)))
+    foreign = other * own / F.size("weights")
     return (
         places.join(texts, "doc_id").withColumn("words", words).join(weighed, "item_id")
         .where(F.size("words") - F.col("start_word") >= SHINGLE)
-        .select("doc_id", "item_id", "start_word", (both / (own + other)).alias("similarity"))
+        .select("doc_id", "item_id", "start_word", (both / (own + foreign)).alias("similarity"))
         .where(F.col("similarity") >= similarity)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start_word"))).alias("best"))

@@ -56,6 +56,15 @@ def test_altered_edge_word_at_every_offset(spark, size):
     assert sorted(r["doc_id"] for r in got.collect()) == list(range(32))
 
 
+def test_near_copy_of_an_item_under_several_ids(spark):
+    words = [f"i{k}" for k in range(59)]
+    copy = " ".join([*words[:30], "other", *words[31:]])
+    for ids in (1, 2, 3):
+        items = spark.createDataFrame([(i, " ".join(words), "x") for i in range(ids)], ITEMS)
+        got = c.find_benchmark_items(spark.createDataFrame([(7, copy, "x")], DOCS), items).collect()
+        assert [round(r["similarity"], 6) for r in got] == [round(50 / 60, 6)] * ids
+
+
 def test_fingerprint_counts_bits(spark):
     words = [f"w{i}" for i in range(8)]
     frame = spark.createDataFrame([(words,)], "w array<string>")
