@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from relform.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title datalist iframe object svg math audio video canvas select".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas mjx-assistive-mml".split())
+#: Inside drawings and formulas: what describes or prepares them and is not shown itself.
+UNDRAWN = {
+    "svg": frozenset("desc metadata defs symbol clippath mask marker pattern".split()),
+    "math": frozenset("annotation annotation-xml mphantom".split()),
+}
+#: Elements of drawings and formulas that hold ordinary markup.
+_MARKUP = frozenset("foreignobject desc title annotation-xml mtext".split())
+#: Shown at a place of their own, so their text does not join the words around.
+SPACED = frozenset("text td th mtd".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote hr figure".split())
 BLOCKS = APART | frozenset(
     "html body address article aside dd details dialog div dt fieldset figcaption footer form header legend li main nav "
@@ -40,17 +49,22 @@ _UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\
 
 
 class Node:
-    """An element: its tag, attributes, and children that are nodes or strings."""
+    """An element: its tag, attributes, and children that are nodes or strings.
+
+    ``around`` is "svg" or "math" inside a drawing or formula, ``inside`` the same for the children.
+    """
 
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "around", "inside")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.attrs, self.children = tag, attrs, []
+    def __init__(self, tag: str, attrs: dict[str, str | None], around: str = ""):
+        self.tag, self.attrs, self.children, self.around = tag, attrs, [], around
+        self.inside = tag if tag in UNDRAWN else "" if tag in _MARKUP else around
 
     @property
     def hidden(self) -> bool:
-        return (self.tag in HIDDEN or "hidden" in self.attrs or self.attrs.get("aria-hidden") == "true"
-                or bool(_UNSEEN.search(self.attrs.get("style") or "")))
+        # KaTeX writes each formula twice; the copy of this class is for screen readers.
+        return (self.tag in HIDDEN or self.tag in UNDRAWN.get(self.around, ()) or "hidden" in self.attrs
+                or self.attrs.get("class") == "katex-mathml" or bool(_UNSEEN.search(self.attrs.get("style") or "")))
 
 
 class TreeBuilder(HTMLParser):
@@ -82,13 +96,17 @@ class TreeBuilder(HTMLParser):
             self._end({"p"}, ("td", "th", "li", "table", "div", "button"))
             if self.open[-1].tag == "head":
                 self.open.pop()
-        node = Node(tag, dict(attrs))
+            while self.open[-1].inside:
+                self.open.pop()
+        node = Node(tag, dict(attrs), self.open[-1].inside)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if (self.open[-1].around or self.open[-1].tag in UNDRAWN) and self.open[-1].tag == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -170,6 +188,34 @@ def _table(table: Node, out: _Lines) -> None:
                 out.line(line)
 
 
+def _chosen(select: Node) -> list[Node | str]:
+    """What a selection field shows: its chosen option, or every option if it is a list box."""
+    options, stack = [], [(c, False) for c in reversed(select.children)]
+    while stack:
+        node, off = stack.pop()
+        if isinstance(node, Node):
+            off = off or "disabled" in node.attrs
+            if node.tag == "option":
+                options.append((node, off))
+            else:
+                stack += [(c, off) for c in reversed(node.children)]
+    size = select.attrs.get("size") or ""
+    if "multiple" in select.attrs or (re.fullmatch("[0-9]{1,9}", size) and int(size) > 1):
+        shown = [node for node, _ in options if not node.hidden]
+    else:
+        shown = [node for node, _ in options if "selected" in node.attrs][-1:] or [node for node, off in options if not off][:1]
+    return [part for node in shown for part in (" ", *([node.attrs["label"]] if node.attrs.get("label") else node.children), " ")]
+
+
+def _content(node: Node) -> list[Node | str]:
+    """The children of an inline element as they are shown."""
+    if node.tag == "select":
+        return _chosen(node)
+    if node.tag in SPACED or (node.tag == "tspan" and node.attrs.keys() & {"x", "y", "dy"}):
+        return [" ", *node.children, " "]
+    return node.children
+
+
 def _render(children: list[Node | str], out: _Lines) -> None:
     """Render siblings in order; the stack holds what is left, so deep nesting needs no recursion."""
     stack: list[tuple[str, object]] = [("node", c) for c in reversed(children)]
@@ -196,7 +242,7 @@ def _render(children: list[Node | str], out: _Lines) -> None:
                 stack.append(("flush", tag in APART))
                 stack += [("node", c) for c in reversed(item.children)]
             else:
-                stack += [("node", c) for c in reversed(item.children)]
+                stack += [("node", c) for c in reversed(_content(item))]
 
 
 def _list(node: Node, out: _Lines) -> None:
@@ -223,7 +269,7 @@ def _pre(node: Node, out: _Lines) -> None:
         elif item.tag == "br":
             parts.append("\n")
         elif not item.hidden:
-            stack += reversed(item.children)
+            stack += reversed(_content(item))
     for line in "".join(parts).strip("\n").splitlines():
         out.line(line.rstrip())
 

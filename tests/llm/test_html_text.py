@@ -17,6 +17,16 @@ CASES = {
     "<a href=#>one</a> <a href=#>two</a><!-- no -->": "one two",
     "</div></p>text<td>": "text",
     "no tags": "no tags",
+    "<p>a <span aria-hidden=true>b</span> c": "a b c",
+    "<p>so <span class=katex><span class=katex-mathml><math><semantics><mi>x</mi><annotation>\\x</annotation></semantics>"
+    "</math></span><span class=katex-html aria-hidden=true>x</span></span> is": "so x is",
+    "<p>so <math><semantics><mrow><mi>y</mi><mspace/><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math> is":
+        "so y=2 is",
+    "<svg><title>no</title><defs/><style>no</style><path d=''/><text>one</text><text>two</text></svg><p>three": "one two\n\nthree",
+    "<svg/><p>after": "after",
+    "Size <select><option>no<option selected>big<option>no</select>now": "Size big now",
+    "<select><option disabled>no</option><optgroup label=no><option>first</option></optgroup><option>no</select>": "first",
+    "<select multiple><option>a<option>b</select>": "a b",
     "<title>only</title>": "",
 }
 
