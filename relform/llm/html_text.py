@@ -43,6 +43,12 @@ ENDS = {
     "tfoot": ("thead tbody tfoot tr td th caption", ("table",)), "option": ("option", ("select",)),
     "body": ("head", ("html",)),
 }
+#: What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+#: A start tag on the left ends whatever is open inside the nearest of the elements on the right.
+ROW_GROUPS = ("table", "thead", "tbody", "tfoot")
+TABLE_PLACES = {"tr": ROW_GROUPS, "td": ("tr", *ROW_GROUPS), "th": ("tr", *ROW_GROUPS),
+                **dict.fromkeys(("thead", "tbody", "tfoot", "caption", "colgroup"), ("table",))}
 DEEPEST = 50
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!important\s*)?(?:;|$)", re.I)
@@ -86,16 +92,34 @@ class TreeBuilder(HTMLParser):
         if at is not None:
             del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
+    def _to_table_place(self, tag: str) -> None:
+        """Go back to where a part of a table belongs; a cell outside a row starts one."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag in TABLE_PLACES[tag]:
+                del self.open[k + 1 :]
+                if tag in ("td", "th") and self.open[k].tag != "tr":
+                    self.open.append(Node("tr", {}))
+                    self.open[k].children.append(self.open[-1])
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
+        if tag == "form" and self.open[-1].tag in ("tr", *ROW_GROUPS):
+            return  # A form between the parts of a table cannot hold them.
         if tag in ENDS:
             names, boundary = ENDS[tag]
             self._end(set(names.split()), boundary)
+            if tag in TABLE_PLACES:
+                self._to_table_place(tag)
         elif tag in BLOCKS:
             self._end({"p"}, ("td", "th", "li", "table", "div", "button"))
-            if self.open[-1].tag == "head":
-                self.open.pop()
             while self.open[-1].inside:
                 self.open.pop()
         node = Node(tag, dict(attrs), self.open[-1].inside)
@@ -117,6 +141,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self._end_head()
         self.open[-1].children.append(data)
 
 
@@ -161,18 +187,25 @@ def _rows(table: Node) -> Iterator[list[Node]]:
     for node in table.children:
         if isinstance(node, Node) and not node.hidden:
             if node.tag == "tr":
-                yield [c for c in node.children if isinstance(c, Node) and not c.hidden]
-            elif node.tag in ("thead", "tbody", "tfoot"):
+                yield [c for c in node.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden]
+            elif node.tag in ROW_GROUPS[1:]:
                 yield from _rows(node)
 
 
+def _loose(part: Node) -> Iterator[Node | str]:
+    """What stands in a table, its row groups and rows without being a part of it."""
+    for node in part.children:
+        if isinstance(node, str) or node.tag not in ("tr", "td", "th", "colgroup", *ROW_GROUPS[1:]):
+            yield node
+        elif node.tag not in ("td", "th") and not node.hidden:
+            yield " "
+            yield from _loose(node)
+            yield " "
+
+
 def _table(table: Node, out: _Lines) -> None:
     """Captions and stray text first, then one line per row (more for cells with several lines), columns aligned."""
-    for node in table.children:
-        if isinstance(node, str):
-            out.text(node)
-        elif node.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup"):
-            _render([node], out)
+    _render([*_loose(table)], out)
     out.flush()
     rows = [[render(cell, out.depth) for cell in row] for row in _rows(table)]
     widths: list[int] = []

@@ -17,6 +17,13 @@ CASES = {
     "<a href=#>one</a> <a href=#>two</a><!-- no -->": "one two",
     "</div></p>text<td>": "text",
     "no tags": "no tags",
+    "<head><title>t</title><center><p>text": "text",
+    "<head>\n<title>t</title>\ntext <b>bold</b>": "text bold",
+    "<head><meta><a>link</a><title>t</title>": "link",
+    "<table><tbody><form><tr><td>a<td>b</tr><tr><td>cc<td>d</tr></form></table>": "a   b\ncc  d",
+    "<table><tbody>loose<center><tr>text<td>a<td>b</table>": "loose text\na  b",
+    "<table><tr><i>loose</i><td>a</td></tr></table>": "loose\na",
+    "<table><colgroup><col><td>a<td>b</table>": "a  b",
     "<p>a <span aria-hidden=true>b</span> c": "a b c",
     "<p>so <span class=katex><span class=katex-mathml><math><semantics><mi>x</mi><annotation>\\x</annotation></semantics>"
     "</math></span><span class=katex-html aria-hidden=true>x</span></span> is": "so x is",
