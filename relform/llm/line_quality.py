@@ -118,22 +118,29 @@ def train(documents: list[tuple[np.ndarray, int]], steps: int = 60, penalty: flo
 
 
 def fit_line_field(
-    docs: DataFrame, labels: DataFrame, most_documents: int = 400, most_characters: int = 20_000
+    docs: DataFrame, labels: DataFrame, most_documents: int = 400, most_lines: int = 1000
 ) -> tuple[np.ndarray, np.ndarray]:
     """Train on at most ``most_documents`` labelled documents, half of each quality, lowest id hash first.
 
-    Of each, up to ``most_characters`` characters are used.  Without documents of both
-    qualities the field has no preference and every document counts as content.
+    Only labels of documents in ``docs`` that hold words count.  Of each document, up to
+    ``most_lines`` lines are used, spread evenly over the whole text.  Without documents of
+    both qualities the field has no preference and every document counts as content.
     """
-    rated = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+
+    def draw(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            found = [read_lines(text)[0] for text in batch]
+            yield pd.Series([f[np.arange(n) * len(f) // n].tobytes() for f in found for n in [min(len(f), most_lines)]])
+
+    worded = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    rated = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
+        F.min("quality").alias("quality")).join(worded.select("doc_id"), "doc_id", "left_semi")
     picked = rated.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(most_documents // 2).union(
         rated.where("quality = 0").orderBy(F.xxhash64("doc_id")).limit(most_documents // 2))
-    texts = docs.select("doc_id", F.substring("text", 1, most_characters).alias("text")).join(F.broadcast(picked), "doc_id")
-    sample = []
-    for row in sorted(texts.select("doc_id", "text", "quality").collect(), key=lambda r: (r["doc_id"], r["text"] or "")):
-        features, _, _ = read_lines((row["text"] or "").encode())
-        if len(features):
-            sample.append((features, CONTENT if row["quality"] else BOILERPLATE))
+    texts = worded.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    lines = F.pandas_udf(draw, "binary")(F.col("text").cast("binary")).alias("lines")
+    sample = [(np.frombuffer(row["lines"]).reshape(-1, len(FEATURES)), CONTENT if row["quality"] else BOILERPLATE)
+              for row in sorted(texts.select("doc_id", "quality", lines).collect(), key=lambda r: (r["doc_id"], r["lines"]))]
     if len({label for _, label in sample}) < 2:
         return np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
     return train(sample)

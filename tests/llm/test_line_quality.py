@@ -60,3 +60,14 @@ def test_trained_field_separates_held_out_documents(spark):
     field = lq.fit_line_field(frame, frame.where("doc_id < 60").select("doc_id", "quality"))
     judged = lq.line_quality(frame.where("doc_id >= 60"), field).collect()
     assert np.mean([r["kept"] == bool(r["doc_id"] % 2) for r in judged if not r["base_failed"]]) > 0.95
+
+
+def test_learns_from_any_line_and_only_from_labels_of_given_documents(spark):
+    rng = random.Random(2)
+    prose = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1000)) + "." for _ in range(11)]
+    menu = [" | ".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=4)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, "\n".join(prose + menu * (i % 2))) for i in range(20)], "doc_id bigint, text string")
+    labels = spark.range(20_000).selectExpr("id as doc_id", "cast(1 - id % 2 as int) as quality")
+    field = lq.fit_line_field(docs, labels)
+    new = spark.createDataFrame([(1, "\n".join(menu[:9])), (2, "\n".join(prose[:9]))], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["content_share"] for r in lq.line_quality(new, field).collect()} == {1: 0.0, 2: 1.0}
