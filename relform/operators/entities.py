@@ -1,8 +1,8 @@
 """Entities and deduplication: one row per natural key, chosen deterministically.
 
-All of these are hash aggregations with a partial (map-side) phase, so a key
-holding a large share of the rows is combined inside each map task before the
-shuffle instead of being sent whole to one reducer.
+All of these are aggregations with a partial (map-side) phase, so a key holding a
+large share of the rows is combined inside each map task before the shuffle
+instead of being sent whole to one reducer.
 """
 
 from __future__ import annotations
@@ -47,12 +47,16 @@ def most_frequent(
         counts = keyed.groupBy(key, value).agg(F.count_distinct(weight_distinct).alias("__n"))
     else:
         counts = keyed.groupBy(key, value).agg(F.count(F.lit(1)).alias("__n"))
-    # Non-NULL values first, then the highest count, then the smallest value.
+    return most_counted(counts, key, value, "__n").withColumnRenamed(value, out_col)
+
+
+def most_counted(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """(key, value) with the value of the highest count; non-NULL values go first, ties to the smallest."""
     rank = F.struct(
-        F.col(value).isNull().alias("missing"), (-F.col("__n")).alias("n"), F.col(value).alias("v")
+        F.col(value).isNull().alias("missing"), (-F.col(count)).alias("n"), F.col(value).alias("v")
     )
     best = counts.groupBy(key).agg(F.min(rank).alias("__best"))
-    return best.select(key, F.col("__best.v").alias(out_col))
+    return best.select(key, F.col("__best.v").alias(value))
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -6,16 +6,20 @@ in source order.  The tables live in a growing store: an append writes only its
 rows, and they count once all its tables are written.  Each append also records the
 source lines (or intake rows) it consumed, so running it again adds nothing, also
 after a stop between two tables.
+
+Product descriptions are the exception: they follow the lines of all batches.  The
+store keeps how many lines each description has, so no earlier line is read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relform.operators.entities import keep_first, most_frequent
+from relform.operators.entities import keep_first, most_counted
 from relform.operators.keys import new_values, with_row_ids
 from relform.operators.relations import fk_lookup, scalar_lookup, union_all
 from relform.plans.catalog import CATALOG_TABLES, build_bridges, clean_rows, keyed_rows
@@ -24,7 +28,7 @@ from relform.plans.sales import TABLE_COLUMNS, build_sales_tables, kept_lines, t
 from relform.plans.encounters import PATIENT_COLUMNS
 from relform.functions.labels import RATING_FALLBACK, RATING_LABELS, label_lookup, type_label
 from relform.runtime import materialize, scratch_dir
-from relform.sources.store import append_tables, read_appended
+from relform.sources.store import Rewrite, append_tables, read_appended, replace_rows
 
 
 def _max_id(df: DataFrame, col: str) -> int:
@@ -36,8 +40,8 @@ def _append(
     raw_batch: DataFrame,
     names: Sequence[str],
     lines: str,
-    first: Callable[[DataFrame], dict[str, DataFrame]],
-    later: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]],
+    first: Callable[[DataFrame], dict[str, DataFrame | Rewrite]],
+    later: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame | Rewrite]],
 ) -> dict[str, DataFrame]:
     """Store what a batch adds, unless its ``lines`` table shows nothing new; returns all stored tables."""
     spark = raw_batch.sparkSession
@@ -51,17 +55,42 @@ def _append(
 
 # ---------------------------------------------------------------- sales
 
-def sales_state(raw_batch: DataFrame) -> dict[str, DataFrame]:
-    """Normalize a first batch; the state also keeps each item's source line."""
+#: Parts of the stored product table; a batch rewrites those that hold a changed description.
+PRODUCT_PARTS = 64
+SALES_STATE = (*TABLE_COLUMNS, "item_lines", "description_lines")
+
+
+def described_products(root: str, known: DataFrame | None, counts: DataFrame) -> Rewrite:
+    """New products, and known ones whose most frequent description has changed."""
+    products = most_counted(counts, "stock_code", "description", "n_lines")
+    if known is not None:
+        same = known.select("stock_code", F.struct("description").alias("__known"))
+        products = products.join(same, "stock_code", "left").where(
+            ~F.struct("description").eqNullSafe(F.col("__known"))).drop("__known")
+    products = materialize(products)
+    part = F.pmod(F.xxhash64("stock_code"), F.lit(PRODUCT_PARTS))
+    return replace_rows(root, "products", products.select("stock_code"), products, part)
+
+
+def description_lines(kept: DataFrame) -> DataFrame:
+    """(stock_code, description, n_lines): how many lines give a product each description."""
+    return materialize(kept.where("stock_code is not null").groupBy("stock_code", "description").agg(
+        F.count(F.lit(1)).alias("n_lines")))
+
+
+def sales_state(root: str, raw_batch: DataFrame) -> dict[str, DataFrame | Rewrite]:
+    """Normalize a first batch; the state also keeps each item's source line and the counts of descriptions."""
     kept = materialize(kept_lines(typed_lines(raw_batch)))
-    tables = build_sales_tables(kept)
+    tables = build_sales_tables(kept, stored=True)
     items = with_row_ids(kept, ["src_line"], "item_id")
     tables["invoice_items"] = items.select(*TABLE_COLUMNS["invoice_items"])
     tables["item_lines"] = items.select("item_id", "src_line")
-    return {k: materialize(v) for k, v in tables.items()}
+    tables["description_lines"] = description_lines(kept)
+    tables = {k: materialize(v) for k, v in tables.items() if k != "products"}
+    return {**tables, "products": described_products(root, None, tables["description_lines"])}
 
 
-def new_sales_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
+def new_sales_rows(root: str, state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame | Rewrite]:
     """The rows that a later batch of raw lines adds to each table, parents first."""
     kept = materialize(
         kept_lines(typed_lines(raw_batch)).join(state["item_lines"].select("src_line"), "src_line", "left_anti"))
@@ -75,7 +104,9 @@ def new_sales_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[st
     )
     customers = fk_lookup(
         new_customers, "country", state["countries"].unionByName(countries), "country_name", "country_id")
-    new_codes = kept.join(state["products"].select("stock_code"), "stock_code", "left_anti")
+    lines = description_lines(kept)
+    earlier = state["description_lines"].join(lines.select("stock_code").distinct(), "stock_code", "left_semi")
+    counts = earlier.unionByName(lines).groupBy("stock_code", "description").agg(F.sum("n_lines").alias("n_lines"))
     new_invoices = keep_first(
         kept.where(F.col("invoice_no").isNotNull()).join(state["invoices"].select("invoice_no"), "invoice_no", "left_anti"),
         ["invoice_no"], "src_line", ["customer_id", "invoice_date"],
@@ -84,17 +115,18 @@ def new_sales_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[st
     return {
         "countries": countries,
         "customers": customers.select(*TABLE_COLUMNS["customers"]),
-        "products": most_frequent(new_codes, "stock_code", "description"),
+        "products": described_products(root, state["products"], counts),
         "invoices": new_invoices.select(
             "invoice_no", "customer_id", F.date_format("invoice_date", "yyyy-MM-dd HH:mm:ss").alias("invoice_date")),
         "invoice_items": items.select(*TABLE_COLUMNS["invoice_items"]),
         "item_lines": items.select("item_id", "src_line"),
+        "description_lines": lines,
     }
 
 
 def append_sales(root: str, raw_batch: DataFrame) -> dict[str, DataFrame]:
     """Append raw lines to the sales tables stored under ``root``; the first batch creates them."""
-    return _append(root, raw_batch, [*TABLE_COLUMNS, "item_lines"], "item_lines", sales_state, new_sales_rows)
+    return _append(root, raw_batch, SALES_STATE, "item_lines", partial(sales_state, root), partial(new_sales_rows, root))
 
 
 # ---------------------------------------------------------------- catalog
@@ -133,17 +165,15 @@ def _new_first_seen(existing: DataFrame, rows: DataFrame, value: str, id_col: st
     return new_values(existing, firsts, id_col, name_col, order_by=["__first"])
 
 
-def new_catalog_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
-    """The rows that later title rows add to each table: dimensions, then titles (ids continue) and bridges."""
-    rows = materialize(
-        clean_rows(keyed_rows(raw_batch)).join(state["title_lines"].select("src_line"), "src_line", "left_anti"))
+def new_dimension_rows(state: dict[str, DataFrame], rows: DataFrame) -> dict[str, DataFrame]:
+    """Types, ratings, countries, genres and people that cleaned title rows bring, numbered after the stored ones."""
 
     def items(cols: list[str], name: str) -> DataFrame:
         return union_all([rows.select(F.explode(f"{c}_items").alias(name)) for c in cols]).distinct()
 
     types = _new_first_seen(state["cat_tipos_contenido"], rows, "type_code", "id_tipo", "nombre_tipo")
     ratings = _new_first_seen(state["cat_clasificaciones"], rows, "rating_code", "id_clasificacion", "codigo")
-    added = {
+    return {
         "cat_tipos_contenido": types.select("*", type_label("nombre_tipo").alias("descripcion")),
         "cat_clasificaciones": ratings.select(
             "*", label_lookup("codigo", RATING_LABELS, RATING_FALLBACK).alias("descripcion")),
@@ -152,6 +182,13 @@ def new_catalog_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[
         "personas": new_values(
             state["personas"], items(["director", "cast"], "nombre_completo"), "id_persona", "nombre_completo"),
     }
+
+
+def new_catalog_rows(state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame]:
+    """The rows that later title rows add to each table: dimensions, then titles (ids continue) and bridges."""
+    rows = materialize(
+        clean_rows(keyed_rows(raw_batch)).join(state["title_lines"].select("src_line"), "src_line", "left_anti"))
+    added = new_dimension_rows(state, rows)
     known = {name: state[name].unionByName(table) for name, table in added.items()}
     base = with_row_ids(rows, ["src_line"], "id_titulo", start=_max_id(state["titulos"], "id_titulo") + 1)
     return {

@@ -173,9 +173,11 @@ def build_catalog(raw: DataFrame) -> TableSet:
     return t
 
 
-def flat_view(tables: dict[str, DataFrame], keep_id: bool = False) -> DataFrame:
+def flat_view(tables: dict[str, DataFrame], keep_id: bool = False, untyped: bool = False) -> DataFrame:
     """One twelve-column row per title with a type; lists rebuilt sorted and distinct.
 
+    With ``untyped``, titles without a type are included.
+
     Each bridge is aggregated per title before joining, so titles are never
     multiplied by the product of their four lists.
     """
@@ -191,7 +193,7 @@ def flat_view(tables: dict[str, DataFrame], keep_id: bool = False) -> DataFrame:
         "listed_in": names_joined(tables["titulo_generos"], "id_titulo", tables["cat_generos"], "id_genero",
                                   "nombre", "listed_in"),
     }
-    v = t.join(tables["cat_tipos_contenido"].select("id_tipo", "nombre_tipo"), "id_tipo", "inner").join(
+    v = t.join(tables["cat_tipos_contenido"].select("id_tipo", "nombre_tipo"), "id_tipo", "left" if untyped else "inner").join(
         tables["cat_clasificaciones"].select("id_clasificacion", "codigo"), "id_clasificacion", "left"
     )
     for frame in lists.values():

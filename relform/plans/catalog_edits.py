@@ -68,11 +68,11 @@ def check_domain_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_failures(titles: DataFrame) -> DataFrame:
     """(id_titulo, reason) for titles that may not be published."""
     nulls = check_domain(
-        titles, "id_titulo", {f"not_null_{c}": F.col(c).isNotNull() for c in REQUIRED_TITLE_COLUMNS}
+        titles, "id_titulo", {f"null_{c}": F.col(c).isNotNull() for c in REQUIRED_TITLE_COLUMNS}
     )
     domain = check_domain(titles, "id_titulo", title_rules())
     repeated = check_unique(titles, ["show_id"]).select("show_id")
-    dup = titles.join(repeated, "show_id", "left_semi").select("id_titulo", F.lit("duplicate_show_id").alias("rule"))
+    dup = titles.join(repeated, "show_id", "left_semi").select("id_titulo", F.lit("repeated_show_id").alias("rule"))
     return nulls.unionByName(domain).unionByName(dup).withColumnRenamed("rule", "reason")
 
 
@@ -87,6 +87,14 @@ def publish_valid(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], D
     return published, quarantine
 
 
+def publish_quarantine_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the catalog and return the titles set aside, with their reasons joined by commas."""
+    out_dir = out_dir or scratch_dir(spark, "published_catalog")
+    publish_valid_titles(spark, data_dir, out_dir)
+    rejected = spark.read.parquet(f"{out_dir.rstrip('/')}/titulos_rechazados")
+    return rejected.select(*TITLE_COLUMNS, F.array_join("reasons", ",").alias("reasons"))
+
+
 def publish_valid_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write passing titles and their bridges, and failing titles with reasons to a quarantine."""
     out_dir = out_dir or scratch_dir(spark, "published_catalog")

@@ -433,5 +433,12 @@ def normalize_encounters(
     return stored_counts(spark, paths, ENCOUNTER_TABLES)
 
 
+def enc_medications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The medication catalog as the ICU job stores it; the same four rows for any stays."""
+    out_dir = out_dir or scratch_dir(spark, "encounters")
+    normalize_encounters(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/cat_medicamentos")
+
+
 def load_encounters(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in ENCOUNTER_TABLES}

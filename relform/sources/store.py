@@ -12,6 +12,10 @@ version current and complete.  Version names sort by creation time.
 
 A store can also grow by appends: each version then holds only the rows added, and
 readers take all published versions together.  One job at a time may append.
+
+In a growing store, a table whose rows change is kept in numbered parts.  A change
+writes the parts it touches anew, the record of its version names them, and readers
+take each part from the newest version that has it.
 """
 
 from __future__ import annotations
@@ -20,12 +24,24 @@ import time
 import uuid
 import warnings
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.runtime import read_if_present
 
+_PART, _VERSION = "_part", "_version"
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """All rows that the given parts of a table hold from now on, with their part in ``_part``."""
+
+    rows: DataFrame
+    parts: Sequence[int]
+
 
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -40,13 +56,14 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     recs = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_published"))
     if recs is None:
         return None
-    row = recs.agg(F.max("value").alias("v")).first()
+    row = recs.agg(F.max(F.substring_index("value", " ", 1)).alias("v")).first()
     return row["v"] if row else None
 
 
-def publish(spark: SparkSession, root: str, version: str) -> None:
-    """Make ``version`` current in one step: one append of a one-line record."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
+def publish(spark: SparkSession, root: str, version: str, parts: Sequence[tuple[str, int]] = ()) -> None:
+    """Make ``version`` current in one step: one append of a record, with a line for each (table, part) it rewrote."""
+    lines = [(version,), *((f"{version} {table} {part}",) for table, part in parts)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(
         f"{root.rstrip('/')}/_published"
     )
 
@@ -74,23 +91,69 @@ def write_version(tables: Mapping[str, DataFrame], root: str, version: str, orde
             tables[name].write.mode("overwrite").parquet(f"{version_dir(root, version)}/{name}")
 
 
-def append_tables(spark: SparkSession, root: str, added: Mapping[str, DataFrame]) -> None:
-    """Add rows to a growing store: they count once all tables are written, or not at all."""
+def append_tables(spark: SparkSession, root: str, added: Mapping[str, DataFrame | Rewrite]) -> None:
+    """Add rows to a growing store, or rewrite parts of its tables: all of it counts once it is written, or nothing."""
     version = new_version()
-    write_version(added, root, version, list(added))
-    publish(spark, root, version)
+    rewritten = {name: change for name, change in added.items() if isinstance(change, Rewrite)}
+    whole = {name: change.rows.withColumn(_VERSION, F.lit(version)).repartition(_PART).sortWithinPartitions(_PART)
+             for name, change in rewritten.items()}
+    write_version({**added, **whole}, root, version, list(added))
+    publish(spark, root, version, [(name, part) for name, change in rewritten.items() for part in change.parts])
+
+
+def _published(spark: SparkSession, root: str) -> tuple[list[str], dict[str, dict[str, list[int]]]]:
+    """All published versions, and for each table in parts the parts that each version still provides."""
+    records = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_published"))
+    if records is None:
+        return [], {}
+    field = F.split("value", " ")
+    lines = records.select(field[0].alias("version"), F.get(field, 1).alias("name"), F.get(field, 2).cast("int").alias("part"))
+    appends = lines.where("name is null").distinct()
+    newest = lines.where("name is not null").groupBy("name", "part").agg(F.max("version").alias("version"))
+    versions, parts = [], {}
+    for row in appends.unionByName(newest).collect():
+        if row["name"] is None:
+            versions.append(row["version"])
+        else:
+            parts.setdefault(row["name"], {}).setdefault(row["version"], []).append(row["part"])
+    return sorted(versions), parts
+
+
+def _parts(spark: SparkSession, root: str, name: str, holders: Mapping[str, Sequence[int]]) -> DataFrame:
+    held = [(F.col(_VERSION) == version) & F.col(_PART).isin(*parts) for version, parts in holders.items()]
+    rows = spark.read.parquet(*(f"{version_dir(root, version)}/{name}" for version in holders))
+    return rows.where(reduce(Column.__or__, held)).drop(_VERSION)
 
 
 def read_appended(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Tables of a growing store, over every published append; empty before the first one.
 
-    Every append must hold all of ``names`` or leave out the same ones.
+    Every append must hold all of ``names`` or leave out the same ones, except tables in parts.
     """
-    records = read_if_present(lambda: spark.read.text(f"{root.rstrip('/')}/_published"))
-    versions = [] if records is None else sorted(r["value"] for r in records.distinct().collect())
+    versions, parts = _published(spark, root)
     if not versions:
         return {}
-    return {name: spark.read.parquet(*(f"{version_dir(root, v)}/{name}" for v in versions)) for name in names}
+    return {
+        name: _parts(spark, root, name, parts[name]).drop(_PART) if name in parts
+        else spark.read.parquet(*(f"{version_dir(root, v)}/{name}" for v in versions))
+        for name in names
+    }
+
+
+def replace_rows(root: str, name: str, keys: DataFrame, rows: DataFrame, part: Column) -> Rewrite:
+    """Put ``rows`` in the place of all stored rows that have one of ``keys``, a table of one column.
+
+    ``part`` computes a row's part from that column.  Only the parts that hold one of the
+    keys are read and rewritten.
+    """
+    spark = rows.sparkSession
+    touched = sorted(r[0] for r in keys.select(part.cast("int")).distinct().collect()) or [0]
+    rows = rows.withColumn(_PART, part.cast("int"))
+    holders = {version: both for version, held in _published(spark, root)[1].get(name, {}).items()
+               if (both := sorted(set(held) & set(touched)))}
+    if holders:
+        rows = _parts(spark, root, name, holders).join(keys, keys.columns, "left_anti").unionByName(rows)
+    return Rewrite(rows, touched)
 
 
 def count_tables(

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from relform.plans import appends
+from relform.plans import appends, sales
 from relform.sources import store
-from relform.sources.tables import INVOICE_ROWS
+from relform.sources.tables import INVOICE_ROWS, read_table
 
 INTAKE = ("intake_id bigint, first_name string, last_name string, birth_date date, gender string, phone string, "
           "email string, insurer_name string, nss string")
@@ -63,3 +63,29 @@ def test_intake_appended_once(spark, tmp_path):
         stored = appends.append_intake(root, insurers, intake)
         got = sorted(map(tuple, stored.select("id_paciente", "nombre", "id_aseguradora", "intake_id").collect()))
         assert got == [(1, "Ana", 1, None), (2, "Ana", 1, 7), (3, "Bo", None, 9)]
+
+
+def test_descriptions_follow_later_lines(spark, tmp_path):
+    def line(n, code, description, customer="17850"):
+        return (n, "536365", code, description, "1", "12/1/2023 8:26", "2.5", customer, "France")
+
+    batches = [
+        [line(1, "A", "RED"), line(2, "B", None), line(3, "C", "OLD"), line(4, "A", "BLUE"), line(5, "A", "RED")],
+        [line(6, "A", "BLUE"), line(7, "A", "BLUE"), line(8, "B", "FILLED"), line(9, "D", "x"), line(9, "D", "x"), line(10, "C", "NEW", None)],
+        [line(5, "A", "RED"), line(11, "C", "EARLY"), line(12, None, "no code")],
+    ]
+    expected = [{"A": "RED", "B": None, "C": "OLD"}, {"A": "BLUE", "B": "FILLED", "C": "OLD", "D": "x"},
+                {"A": "BLUE", "B": "FILLED", "C": "EARLY", "D": "x"}]
+    for batch, products in zip(batches, expected, strict=True):
+        for _ in range(2):
+            tables = appends.append_sales(str(tmp_path), spark.createDataFrame(batch, INVOICE_ROWS))
+            assert sorted(map(tuple, tables["products"].collect())) == sorted(products.items())
+
+
+@pytest.mark.parametrize("share", [0.05, 0.5, 0.9])
+def test_products_do_not_depend_on_the_cut(spark, odd, tmp_path, share):
+    raw = read_table(spark, odd, "invoice_rows")
+    cut = raw.agg(F.percentile("src_line", share)).first()[0]
+    for batch in (raw.where(F.col("src_line") <= cut), raw.where(F.col("src_line") > cut)):
+        tables = appends.append_sales(str(tmp_path), batch)
+    assert sorted(map(str, tables["products"].collect())) == sorted(map(str, sales.sales_products(spark, odd).collect()))
