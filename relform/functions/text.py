@@ -35,7 +35,7 @@ NA_TOKENS = (
 
 # A decimal numeral: optional sign, digits with an optional fraction, optional exponent.
 NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,9 +80,12 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_integer_trunc(c: Column | str) -> Column:
-    """Text to bigint for a decimal numeral, truncated toward zero ('17850.0' -> 17850)."""
+    """Text to bigint for a decimal numeral, truncated toward zero ('17850.0' -> 17850).
+
+    Numerals without an exponent keep all their digits, which a double would not.
+    """
     c = _col(c)
-    exact = F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
+    exact = F.when(c.rlike(_PLAIN_DECIMAL), F.substring_index(c, ".", 1).try_cast("bigint"))
     return F.coalesce(exact, parse_number(c).try_cast("bigint"))
 
 

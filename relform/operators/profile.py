@@ -1,38 +1,31 @@
 """Profiling a flat table before normalizing it: lists, keys and dependencies.
 
-Exact counts of distinct tuples over many column sets are computed in one
-aggregation (Spark expands each row once per set and aggregates partially
-before the shuffle); approximate counts use HyperLogLog++ sketches, which merge
-per partition and never gather values.
+Keys and dependencies are searched in two steps.  A bounded sample refutes most
+candidates: two rows that contradict a candidate there contradict it everywhere.  Each
+column set that is left is then tested on all rows by one aggregation of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relform.functions.text import split_items
+from relform.runtime import materialize
+
+#: Most rows of the sample that refutes candidates; the driver reads it.
+SAMPLE_ROWS = 10_000
+
 
 def _tuple(cols: Sequence[str]):
     # A struct is never NULL, so tuples holding NULLs are counted, NULL equal to NULL.
     return F.struct(*[F.col(c) for c in cols])
 
 
-def distinct_counts(df: DataFrame, column_sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """Exact number of distinct tuples for each column set (NULL equal to NULL), plus
-    the row count under the key ``()``, in a single job."""
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.count_distinct(_tuple(cs)).alias(f"d{i}") for i, cs in enumerate(column_sets)
-    ]
-    row = df.agg(*aggs).first()
-    out = {(): row["n"]}
-    for i, cs in enumerate(column_sets):
-        out[tuple(cs)] = row[f"d{i}"]
-    return out
-
-
 def comma_share(df: DataFrame, columns: Sequence[str], threshold: float = 0.1) -> DataFrame:
     """(column_name, comma_share, multivalued) per text column, in one pass."""
     aggs = []
@@ -46,49 +39,91 @@ def comma_share(df: DataFrame, columns: Sequence[str], threshold: float = 0.1) -
     return long.select("column_name", share.alias("comma_share"), (share > threshold).alias("multivalued"))
 
 
-def candidate_keys(df: DataFrame, columns: Sequence[str], max_size: int = 3) -> list[tuple[str, ...]]:
-    """Minimal column sets of up to ``max_size`` columns whose tuples are all different.
+class Sample:
+    """Up to ``rows`` rows in which rows that agree on columns stay together.
+
+    For every column, all rows with one of a few of its values are taken.  Rows that
+    agree on several columns agree on each, so they are taken or left out as a group.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], rows: int):
+        share = int((1 << 30) * rows / max(len(columns) * df.count(), rows))
+        taken = [F.pmod(F.xxhash64(F.lit(i), F.col(c)), F.lit(1 << 30)) < share for i, c in enumerate(columns)]
+        chosen = df.select(*columns).where(reduce(Column.__or__, taken)).limit(rows).collect()
+        self.size = len(chosen)
+        self._values = {c: ["NaN" if r[i] != r[i] else r[i] for r in chosen] for i, c in enumerate(columns)}
+
+    def distinct(self, columns: Sequence[str]) -> int:
+        """Number of distinct tuples, NULL equal to NULL."""
+        return len(set(zip(*(self._values[c] for c in columns), strict=True)))
+
+
+def candidate_keys(
+    df: DataFrame, columns: Sequence[str], max_size: int = 3, sample_rows: int = SAMPLE_ROWS
+) -> list[tuple[str, ...]]:
+    """Minimal column sets of up to ``max_size`` columns whose tuples are all different (NULL equal to NULL).
 
     Level by level: sets containing an already found key are not tested.
     """
+    df = materialize(df.select(*columns))
+    sample = Sample(df, columns, sample_rows)
     found: list[tuple[str, ...]] = []
     for size in range(1, max_size + 1):
         cands = [cs for cs in combinations(columns, size) if not any(set(k) <= set(cs) for k in found)]
-        if not cands:
-            continue
-        counts = distinct_counts(df, cands)
-        found += [cs for cs in cands if counts[cs] == counts[()]]
+        left = [cs for cs in cands if sample.distinct(cs) == sample.size]
+        found += [cs for cs in left if df.groupBy(*cs).count().where("count > 1").isEmpty()]
     return found
 
 
-def functional_dependencies(df: DataFrame, columns: Sequence[str], max_lhs: int = 2) -> list[tuple[tuple[str, ...], str]]:
+def determined_columns(df: DataFrame, lhs: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that have a single value in every group of ``lhs``, NULL being a value."""
+    one_value = [F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c))).alias(f"_{i}") for i, c in enumerate(columns)]
+    held = df.groupBy(*lhs).agg(*one_value).agg(*[F.bool_and(f"_{i}") for i in range(len(columns))]).first()
+    return [c for c, holds in zip(columns, held, strict=True) if holds is not False]
+
+
+def functional_dependencies(
+    df: DataFrame, columns: Sequence[str], max_lhs: int = 2, sample_rows: int = SAMPLE_ROWS
+) -> list[tuple[tuple[str, ...], str]]:
     """Minimal dependencies X -> A with |X| <= max_lhs that hold (NULL equal to NULL).
 
-    X -> A holds exactly when X and X + A have the same number of distinct tuples.
+    In the sample, X -> A is refuted unless X and X + A have the same number of distinct tuples.
     """
-    sets = set()
-    for size in range(1, max_lhs + 2):
-        sets.update(combinations(columns, size))
-    order = {c: i for i, c in enumerate(columns)}
-
-    def norm(cs) -> tuple[str, ...]:
-        return tuple(sorted(set(cs), key=order.get))
+    df = materialize(df.select(*columns))
+    sample = Sample(df, columns, sample_rows)
+    found: list[tuple[tuple[str, ...], str]] = []
+    for size in range(1, max_lhs + 1):
+        smaller = list(found)
+        for lhs in combinations(columns, size):
+            implied = {a for x, a in smaller if set(x) <= set(lhs)}
+            groups = sample.distinct(lhs)
+            left = [a for a in columns if a not in lhs and a not in implied and sample.distinct((*lhs, a)) == groups]
+            found += [(lhs, a) for a in determined_columns(df, lhs, left)] if left else []
+    return found
 
-    counts = distinct_counts(df, sorted(sets, key=lambda s: (len(s), [order[c] for c in s])))
 
-    def holds(lhs, a) -> bool:
-        return counts[norm(lhs)] == counts[norm(lhs + (a,))]
+def list_columns(df: DataFrame, row_id: str, columns: Sequence[str], threshold: float = 0.1) -> DataFrame:
+    """(column_name, comma_share, movable_share, is_list) per text column.
 
-    out = []
-    for size in range(1, max_lhs + 1):
-        for lhs in combinations(columns, size):
-            for a in columns:
-                if a in lhs or not holds(lhs, a):
-                    continue
-                if any(holds(sub, a) for k in range(1, size) for sub in combinations(lhs, k)):
-                    continue
-                out.append((lhs, a))
-    return out
+    Commas alone do not make a list: dates and prose have them too.  Entries of a list
+    change places, so ``movable_share`` is the share of comma-separated items whose text is
+    the first item of one row and a later item of another.  A list exceeds ``threshold``
+    in both shares.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    values = df.select(F.col(row_id).alias("row"), named.alias("v")).select("row", "v.*").where("value is not null")
+    with_comma = F.col("value").contains(",")
+    shares = values.groupBy("column_name").agg(F.avg(with_comma.cast("double")).alias("comma_share"))
+    items = values.where(with_comma).select("row", "column_name", F.posexplode(split_items("value")).alias("pos", "item"))
+    first, later = F.when(F.col("pos") == 0, F.col("row")), F.when(F.col("pos") > 0, F.col("row"))
+    texts = items.groupBy("column_name", "item").agg(
+        F.count("*").alias("n"), F.min(first).alias("a"), F.max(first).alias("b"), F.min(later).alias("c"), F.max(later).alias("d"))
+    elsewhere = F.coalesce((F.col("a") != F.col("d")) | (F.col("b") != F.col("c")), F.lit(False))
+    movable = texts.groupBy("column_name").agg(
+        (F.sum(F.when(elsewhere, F.col("n")).otherwise(0)) / F.sum("n")).alias("movable_share"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    found = names.join(shares, "column_name", "left").join(movable, "column_name", "left").na.fill(0.0)
+    return found.select("*", ((F.col("comma_share") > threshold) & (F.col("movable_share") > threshold)).alias("is_list"))
 
 
 def dependency_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFrame:

@@ -37,7 +37,7 @@ from relform.operators.relations import (
     names_joined,
 )
 from relform.plans.tableset import TableSet
-from relform.runtime import scratch_dir
+from relform.runtime import materialize, scratch_dir
 from relform.sources.sink import stored_counts, write_table_set
 from relform.sources.tables import TITLE_ROWS, read_table
 
@@ -89,8 +89,8 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def numbered_base(raw: DataFrame, start: int = 1) -> DataFrame:
-    """Cleaned keyed rows with ``id_titulo`` by src_line; materialized once."""
-    return with_row_ids(clean_rows(keyed_rows(raw)), ["src_line"], "id_titulo", start=start)
+    """Cleaned keyed rows with ``id_titulo`` by src_line; stored first, so the input is read and cleaned once."""
+    return with_row_ids(materialize(clean_rows(keyed_rows(raw))), ["src_line"], "id_titulo", start=start)
 
 
 def build_types(base: DataFrame) -> DataFrame:

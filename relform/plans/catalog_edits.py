@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relform.functions.text import strip_ws
+from relform.functions.names import simplified_name
+from relform.functions.text import split_items, strip_ws
 from relform.operators.constraints import (
     cascade_delete,
     cascade_update,
@@ -16,7 +17,8 @@ from relform.operators.constraints import (
     delete_blockers,
 )
 from relform.operators.keys import with_row_ids
-from relform.operators.profile import candidate_keys, comma_share
+from relform.operators.profile import candidate_keys, comma_share, list_columns
+from relform.operators.relations import explode_positions, union_all
 from relform.plans.catalog import (
     BRIDGES,
     CATALOG_TABLES,
@@ -263,6 +265,37 @@ def apply_manual_credits(spark: SparkSession, data_dir: str, out_dir: str | None
     ).unionByName(cast.select(F.lit("cast").alias("role"), "*"))
 
 
+def match_credits(tables: dict[str, DataFrame], credits: DataFrame) -> DataFrame:
+    """One row per credit with how many titles and people it may mean, and their ids where that is one.
+
+    A title matches by its exact show id.  A person matches by the exact name or else, when
+    nobody has it, by the name without regard to case and accents.
+    """
+    entered = credits.select("credit_id", strip_ws("show_id").alias("show_id"), strip_ws("person_name").alias("name"))
+    titles = tables["titulos"].groupBy("show_id").agg(F.count("*").alias("n_titles"), F.min("id_titulo").alias("title"))
+    people = tables["personas"].select(F.col("nombre_completo").alias("name"), F.col("id_persona").alias("exact"))
+    alike = people.groupBy(simplified_name(F.col("name")).alias("simple")).agg(
+        F.count("*").alias("n_alike"), F.min("exact").alias("only"))
+    names = entered.select("name").distinct().withColumn("simple", simplified_name(F.col("name")))
+    known = names.join(people, "name", "left").join(alike, "simple", "left").select(
+        "name", F.when(F.col("exact").isNotNull(), 1).otherwise(F.coalesce("n_alike", F.lit(0))).cast("bigint").alias("n_people"),
+        F.coalesce("exact", "only").alias("person"))
+    return entered.join(titles, "show_id", "left").join(known, "name", "left").select(
+        "credit_id", F.coalesce("n_titles", F.lit(0)).cast("bigint").alias("n_titles"),
+        F.when(F.col("n_titles") == 1, F.col("title")).alias("id_titulo"),
+        F.coalesce("n_people", F.lit(0)).cast("bigint").alias("n_people"),
+        F.when(F.col("n_people") == 1, F.col("person")).alias("id_persona"))
+
+
+def resolve_manual_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match every entered credit, and store those without exactly one title and one person for review."""
+    out_dir = out_dir or scratch_dir(spark, "matched_credits")
+    matched = store_table(
+        match_credits(_catalog(spark, data_dir), read_table(spark, data_dir, "manual_credits")), out_dir, "matched_credits")
+    store_table(matched.where("n_titles != 1 or n_people != 1"), out_dir, "credits_for_review")
+    return matched
+
+
 # ---------------------------------------------------------------- profiling
 
 def detect_multivalued(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
@@ -271,6 +304,49 @@ def detect_multivalued(spark: SparkSession, data_dir: str, threshold: float = 0.
     return comma_share(raw, text_cols, threshold)
 
 
+def split_detected_lists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.1
+) -> DataFrame:
+    """Find the list columns of the title rows and store each as a table of its items.
+
+    The rows without these columns are stored as ``base``, the items of a list column as
+    (src_line, pos, item) under the column's name.  Returns the shares that decided each
+    text column, and the number of its stored items.
+    """
+    out_dir = out_dir or scratch_dir(spark, "split_lists")
+    raw = read_table(spark, data_dir, "title_rows")
+    columns = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
+    found = materialize(list_columns(raw, "src_line", columns, threshold))
+    lists = [r["column_name"] for r in found.where("is_list").collect()]
+    store_table(raw.drop(*lists), out_dir, "base")
+    counts = [spark.createDataFrame([], "column_name string, n_items bigint")]
+    for name in lists:
+        items = explode_positions(raw.select("src_line", split_items(name).alias("items")), "src_line", "items")
+        counts.append(store_table(items, out_dir, name).agg(F.count("*").alias("n_items")).withColumn("column_name", F.lit(name)))
+    return found.join(union_all(counts), "column_name", "left")
+
+
+def violations_of_append(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(id_titulo, rule) for each rule that titles break after an append and did not break before it.
+
+    Only the appended titles are checked, and the stored ones that share a show id with them.
+    """
+    last = before["titulos"].agg(F.coalesce(F.max("id_titulo"), F.lit(0))).first()[0]
+    appended = materialize(after["titulos"].where(F.col("id_titulo") > last))
+    rules = {f"null_{c}": F.col(c).isNotNull() for c in ("id_tipo", "anio_estreno")} | title_rules()
+    broken = [check_domain(appended, "id_titulo", rules)]
+    for column, dim in (("id_tipo", "cat_tipos_contenido"), ("id_clasificacion", "cat_clasificaciones")):
+        orphans = appended.where(F.col(column).isNotNull()).join(after[dim].select(column), column, "left_anti")
+        broken.append(orphans.select("id_titulo", F.lit("foreign_key").alias("rule")))
+    brought = appended.groupBy("show_id").agg(F.count("*").alias("n_new"))
+    stored = before["titulos"].join(brought, "show_id").select("id_titulo", "show_id")
+    known = stored.groupBy("show_id").agg(F.count("*").alias("n_old"), F.min("id_titulo").alias("only"))
+    repeated = brought.join(known, "show_id", "left").where("n_new > 1 or n_old > 0")
+    broken.append(appended.join(repeated, "show_id", "left_semi").select("id_titulo", F.lit("repeated_show_id").alias("rule")))
+    broken.append(repeated.where("n_old = 1").select(F.col("only").alias("id_titulo"), F.lit("repeated_show_id").alias("rule")))
+    return union_all(broken).distinct()
+
+
 def discover_candidate_keys(spark: SparkSession, data_dir: str, max_size: int = 3) -> DataFrame:
     titles = _catalog(spark, data_dir)["titulos"].drop("id_titulo")
     keys = candidate_keys(titles, titles.columns, max_size)

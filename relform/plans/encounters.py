@@ -64,7 +64,7 @@ ENCOUNTER_TABLES = (
 )
 
 
-def _as_of(as_of: datetime.datetime | str | None) -> datetime.datetime:
+def run_time(as_of: datetime.datetime | str | None) -> datetime.datetime:
     if as_of is None:
         return datetime.datetime.now()
     if isinstance(as_of, str):
@@ -94,8 +94,11 @@ def build_specialties(stays: DataFrame) -> DataFrame:
 
 
 def build_insurers(stays: DataFrame) -> DataFrame:
-    dim = dim_first_seen(stays, "admit_source", "src_line", "id_aseguradora", "nombre_aseguradora")
-    return dim.select("*", F.lit("555-000-0000").alias("telefono_contacto"))
+    return with_insurer_phone(dim_first_seen(stays, "admit_source", "src_line", "id_aseguradora", "nombre_aseguradora"))
+
+
+def with_insurer_phone(insurers: DataFrame) -> DataFrame:
+    return insurers.select("*", F.lit("555-000-0000").alias("telefono_contacto"))
 
 
 def room_ids(stays: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def room_ids(stays: DataFrame) -> DataFrame:
     return dim_first_seen(stays, "unit", "src_line", "id_habitacion", "unit")
 
 
-def build_rooms(stays: DataFrame, rooms_by_unit: DataFrame | None = None) -> DataFrame:
+def build_rooms(stays: DataFrame | None, rooms_by_unit: DataFrame | None = None) -> DataFrame:
     dim = rooms_by_unit if rooms_by_unit is not None else room_ids(stays)
     return dim.select(
         "id_habitacion",
@@ -119,9 +122,9 @@ def build_medications(spark: SparkSession) -> DataFrame:
     )
 
 
-def build_doctors(stays: DataFrame, specialties: DataFrame) -> DataFrame:
+def build_doctors(stays: DataFrame, specialties: DataFrame, start: int = 1) -> DataFrame:
     first = keep_first(stays, ["hospital_id"], "src_line", ["body_system"])
-    ided = with_row_ids(first, ["src_line"], "id_medico")
+    ided = with_row_ids(first, ["src_line"], "id_medico", start=start)
     h = F.col("hospital_id").cast("string")
     with_spec = fk_lookup(ided, "body_system", specialties, "nombre_especialidad", "id_especialidad")
     return with_spec.select(
@@ -153,10 +156,10 @@ def patient_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def build_patients(stays: DataFrame, insurers: DataFrame) -> DataFrame:
+def build_patients(stays: DataFrame, insurers: DataFrame, start: int = 1) -> DataFrame:
     """Patients with their natural key ``patient_id`` kept as the last column."""
     first = keep_first(stays, ["patient_id"], "src_line", ["age_years", "genero", "admit_source"])
-    ided = with_row_ids(first, ["src_line"], "id_paciente")
+    ided = with_row_ids(first, ["src_line"], "id_paciente", start=start)
     return patient_fields(fk_lookup(ided, "admit_source", insurers, "nombre_aseguradora", "id_aseguradora"))
 
 
@@ -216,7 +219,7 @@ def build_encounters(raw: DataFrame, as_of: datetime.datetime | str | None = Non
     The filled stays and the stays with their resolved parents are stored once and shared.
     """
     spark = raw.sparkSession
-    when = _as_of(as_of)
+    when = run_time(as_of)
     t: TableSet
 
     def visits(name: str) -> DataFrame:

@@ -72,6 +72,24 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_l
     return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
 
 
+def read_csv_records(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read headed CSV with a declared schema, going on after damaged records.
+
+    Three columns follow the declared ones: ``reason`` is NULL for a good record and
+    otherwise missing_field, extra_field or bad_value; ``record`` is the text of a damaged
+    record, whose other columns hold what could be read; ``file`` is where the record stands.
+    """
+    reader = spark.read.options(**{**READ_OPTIONS, "mode": "PERMISSIVE"}).option("columnNameOfCorruptRecord", "record")
+    rows = reader.schema(T.StructType([*schema.fields, T.StructField("record", T.StringType())])).csv(list(paths))
+    unquoted = F.regexp_replace("record", '"[^"]*"', "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
+    reason = (
+        F.when(F.col("record").isNull(), None)
+        .when(fields < len(schema), "missing_field").when(fields > len(schema), "extra_field").otherwise("bad_value")
+    )
+    return rows.select(*schema.names, reason.alias("reason"), "record", F.col("_metadata.file_path").alias("file"))
+
+
 def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """Every column as text, named by the header; a leading byte-order mark is dropped.
 

@@ -1,11 +1,14 @@
 """Operators on small hand-built tables: ids, entities, bridges, checks."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from relform.operators.constraints import cascade_delete, check_domain, check_foreign_key, check_unique
 from relform.operators.entities import keep_first, most_frequent
 from relform.operators.keys import append_new_values, dim_first_seen, dim_sorted, factorize, with_row_ids
-from relform.operators.profile import candidate_keys, functional_dependencies
+from relform.operators.profile import candidate_keys, functional_dependencies, list_columns
 from relform.operators.relations import bridge_ordinal, bridge_primary, explode_positions
 from relform.functions.text import split_items
 
@@ -110,6 +113,29 @@ def test_profiles_by_brute_force(spark):
     assert deps == [(("a",), "b"), (("a",), "c"), (("b", "c"), "a")]
 
 
+@pytest.mark.parametrize("sample_rows", [1, 20, 1000])
+def test_discovery_does_not_depend_on_the_sample(spark, sample_rows):
+    rng = random.Random(1)
+    rows = [(i % 40, i % 8, rng.choice([None, "x", "y"]), float("nan") if i % 40 == 3 else i % 40 / 2, i) for i in range(200)]
+    columns = ["a", "b", "c", "d", "e"]
+    df = spark.createDataFrame(rows, "a long, b long, c string, d double, e long")
+    assert candidate_keys(df, columns, sample_rows=sample_rows) == [("e",)]
+    assert functional_dependencies(df, columns, sample_rows=sample_rows) == [
+        (("a",), "b"), (("a",), "d"), (("d",), "a"), (("d",), "b"),
+        (("e",), "a"), (("e",), "b"), (("e",), "c"), (("e",), "d")]
+
+
+def test_lists_are_told_from_dates_and_prose(spark):
+    genres, months = ["Drama", "Crime", "Comedy"], ["May 1", "June 2", "July 3"]
+    rows = [(i, ", ".join(genres[i % 3 :] + genres[: i % 3]), f"{months[i % 3]}, 202{i % 4}", f"In the year {i}, one, or {i + 1}, left",
+             None, "x,x" if i == 1 else "plain") for i in range(12)]
+    df = spark.createDataFrame(rows, "line long, genre string, added string, prose string, nothing string, once string")
+    got = {r["column_name"]: tuple(r)[1:] for r in list_columns(df, "line", df.columns[1:]).collect()}
+    assert got["genre"] == (1.0, 1.0, True)
+    assert got["added"] == (1.0, 0.0, False) and got["prose"] == (1.0, 0.0, False)
+    assert got["nothing"] == (0.0, 0.0, False) and got["once"] == (1 / 12, 0.0, False)
+
+
 def test_round_trip_counts_compares_multisets(spark):
     from relform.sources.csv_io import round_trip_counts
 
