@@ -27,6 +27,17 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_min(F.array(*draws))["shard"]
 
 
+def shard_rows(rows: DataFrame, weights: Sequence[float] = (1.0,) * 16) -> DataFrame:
+    """All ``rows`` with their columns, and the ``shard`` and ``slot`` that ``shard_documents`` describes.
+
+    ``rows`` must give the same rows each time it is read, as a stored table does.  Columns
+    of these two names are replaced.
+    """
+    own = [c for c in rows.columns if c not in ("shard", "slot")]
+    placed = rows.select(*own, rendezvous_shard(F.col("doc_id"), weights).alias("shard"))
+    return number_within(placed, ["shard"], F.xxhash64("doc_id", "text"), "slot").select(*own, "shard", "slot")
+
+
 def shard_documents(docs: DataFrame, weights: Sequence[float] = (1.0,) * 16) -> DataFrame:
     """One row per document: its shard, its slot there, and its shard if one more were added.
 

@@ -56,6 +56,31 @@ def test_altered_edge_word_at_every_offset(spark, size):
     assert sorted(r["doc_id"] for r in got.collect()) == list(range(32))
 
 
+def similarity(item, passage):
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return len(shingles(item) & shingles(passage)) / len(shingles(item) | shingles(passage))
+
+
+def test_finds_what_a_comparison_of_all_places_finds(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(500)]
+    items = [(n, rng.choices(vocabulary, k=n)) for n in (5, 6, 7, 8, 11, 12, 13, 14, 17, 25, 40, 59)]
+    docs = []
+    for i in range(900):
+        words, copy = rng.choices(vocabulary, k=rng.randrange(60)), list(rng.choice(items)[1])
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            copy[rng.choice([0, -1, rng.randrange(len(copy))])] = "other"
+        at = rng.randrange(len(words) + 1)
+        docs.append((i, [*words[:at], *copy, *words[at:]]))
+    expected = {(i, n) for i, doc in docs for n, item in items
+                if any(similarity(item, doc[at : at + n]) >= 0.8 for at in range(len(doc) - n + 1))}
+    got = c.find_benchmark_items(spark.createDataFrame([(i, " ".join(d), "x") for i, d in docs], DOCS),
+                                 spark.createDataFrame([(n, " ".join(t), "x") for n, t in items], ITEMS)).collect()
+    found = {(r["doc_id"], r["item_id"]) for r in got}
+    assert not found - expected and len(found) >= 0.98 * len(expected) > 400
+
+
 def test_near_copy_of_an_item_under_several_ids(spark):
     words = [f"i{k}" for k in range(59)]
     copy = " ".join([*words[:30], "other", *words[31:]])

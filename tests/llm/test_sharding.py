@@ -3,7 +3,7 @@
 import zlib
 from collections import defaultdict
 
-from relform.llm.sharding import rendezvous_shard, shard_documents
+from relform.llm.sharding import rendezvous_shard, shard_documents, shard_rows
 
 
 def test_slots_and_growth(spark):
@@ -25,3 +25,13 @@ def test_slots_and_growth(spark):
 def test_weights(spark):
     shards = spark.range(20_000).groupBy(rendezvous_shard("id", [1, 3]).alias("s")).count().collect()
     assert abs({r["s"]: r["count"] for r in shards}[1] / 20_000 - 0.75) < 0.02
+
+
+def test_rows_keep_their_columns(spark):
+    rows = [(i % 500, f"text {i % 700}", "own", None) for i in range(1000)] + [(None, None, "own", None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, slot string")
+    got = shard_rows(docs, [1.0, 2.0]).collect()
+    assert sorted((r["doc_id"], r["text"], r["source"]) for r in got if r["text"]) == sorted(r[:3] for r in rows if r[1])
+    for shard in (0, 1):
+        slots = sorted(r["slot"] for r in got if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and slots
