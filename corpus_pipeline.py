@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame.  Its result is
 written before the next stage starts, so a lost executor repeats one stage at most.
-All stages but the last return documents with the columns they came with.
+All stages return documents with the columns they came with; the last adds the shard of
+each and its place there.  Texts may be NULL or empty: such documents fail the quality
+rules.  Rows without doc_id or with one that others share are documents of their own.
 
     python corpus_pipeline.py <data folder> <output folder>
 """
@@ -18,8 +20,9 @@ from relform.llm.contamination import find_benchmark_items
 from relform.llm.line_quality import fit_line_field, quality_verdict
 from relform.llm.mixing import mix_sources
 from relform.llm.near_duplicates import near_duplicates
-from relform.llm.sharding import shard_documents
+from relform.llm.sharding import shard_rows
 from relform.runtime import scratch_dir
+from relform.sources.sink import store_table
 from relform.sources.tables import read_table
 
 
@@ -29,17 +32,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.where(quality_verdict(F.col("text"), field)["kept"])
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a ``row_key`` that no other row has."""
+    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
+    return store_table(keyed, scratch_dir(docs.sparkSession, "keyed_documents"), "documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, once; rows without doc_id stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """Keep one document of each near-duplicate group."""
+    keyed = with_row_keys(docs)
+    kept = near_duplicates(keyed, id_col="row_key").where("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    found = find_benchmark_items(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(found.distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +60,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document a shard and a slot there."""
-    return shard_documents(docs)
+    """Deal the documents into shards."""
+    return shard_rows(docs)
 
 
 STAGES = [
@@ -63,12 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the document table; results go to ``out_dir`` or the shared checkpoint folder."""
+    """Apply all stages to the document table; results go to ``out_dir`` or the shared checkpoint folder.
+
+    The last stage is stored with a folder for each shard.
+    """
     out_dir = out_dir or scratch_dir(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{out_dir.rstrip('/')}/stage_{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        done = stage(spark, docs, data_dir)
+        done.write.partitionBy(*(["shard"] if number == len(STAGES) else [])).parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
