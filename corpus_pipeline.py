@@ -21,8 +21,8 @@ from relform.llm.line_quality import fit_line_field, quality_verdict
 from relform.llm.mixing import mix_sources
 from relform.llm.near_duplicates import near_duplicates
 from relform.llm.sharding import shard_rows
+from relform.operators.keys import with_row_ids
 from relform.runtime import scratch_dir
-from relform.sources.sink import store_table
 from relform.sources.tables import read_table
 
 
@@ -33,9 +33,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a ``row_key`` that no other row has."""
-    keyed = docs.withColumn("row_key", F.monotonically_increasing_id())
-    return store_table(keyed, scratch_dir(docs.sparkSession, "keyed_documents"), "documents")
+    """Documents read from Parquet files, with a ``row_key`` made of the file's number and the row's place in it."""
+    file = F.col("_metadata.file_path").alias("_file")
+    files = with_row_ids(docs.select(file).distinct(), ["_file"], "_number")
+    placed = docs.select("*", file, F.col("_metadata.row_index").alias("_place"))
+    # One row for each file, which is no more than what Spark's driver holds to plan the scan.
+    return placed.join(F.broadcast(files), "_file").select(
+        *docs.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias("row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
         path = f"{out_dir.rstrip('/')}/stage_{number}"
         done = stage(spark, docs, data_dir)
         done.write.partitionBy(*(["shard"] if number == len(STAGES) else [])).parquet(path)
-        docs = spark.read.parquet(path)
+        docs = spark.read.schema(done.schema).parquet(path)
     return docs
 
 
