@@ -66,7 +66,4 @@ def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
                          "labels": "doc_id bigint, quality int, toxic int", "benchmark": "item_id bigint, text string"}.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, str(tmp_path))
-        assert docs.count() == 0
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
