@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,10 @@ ROW_GROUPS = ("table", "thead", "tbody", "tfoot")
 TABLE_PLACES = {"tr": ROW_GROUPS, "td": ("tr", *ROW_GROUPS), "th": ("tr", *ROW_GROUPS),
                 **dict.fromkeys(("thead", "tbody", "tfoot", "caption", "colgroup"), ("table",))}
 DEEPEST = 50
+#: Widest cell, in characters, that sets the width of its column, and last column from which cells reach down.
+WIDEST = 100
+#: Most characters of padding for each character of a table's text.
+MOST_PADDING = 50
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!important\s*)?(?:;|$)", re.I)
 
@@ -73,22 +79,42 @@ class Node:
                 or self.attrs.get("class") == "katex-mathml" or bool(_UNSEEN.search(self.attrs.get("style") or "")))
 
 
+class _Open(list[Node]):
+    """The open elements, outermost first, and how many of each tag there are besides the outermost."""
+
+    def __init__(self, root: Node):
+        super().__init__([root])
+        self.count: Counter[str] = Counter()
+
+    def append(self, node: Node) -> None:
+        self.count[node.tag] += 1
+        super().append(node)
+
+    def pop(self) -> Node:
+        self.count[self[-1].tag] -= 1
+        return super().pop()
+
+    def __delitem__(self, part: slice) -> None:
+        self.count.subtract(node.tag for node in self[part])
+        super().__delitem__(part)
+
+
 class TreeBuilder(HTMLParser):
     """Builds a tree from any markup; unmatched end tags are dropped and open elements end with the page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
-        self.open = [self.root]
+        self.open = _Open(self.root)
 
-    def _end(self, names: str | set[str], boundary: tuple[str, ...] = ()) -> None:
+    def _end(self, names: set[str], boundary: tuple[str, ...] = ()) -> None:
         """End the outermost open element of ``names`` that lies above the nearest boundary."""
-        at = None
+        at, left = None, sum(self.open.count[name] for name in names)
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in boundary:
+            if not left or self.open[k].tag in boundary:
                 break
             if self.open[k].tag in names:
-                at = k
+                at, left = k, left - 1
         if at is not None:
             del self.open[at:]
 
@@ -133,6 +159,8 @@ class TreeBuilder(HTMLParser):
             self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open.count[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
                 del self.open[k:]
@@ -203,22 +231,58 @@ def _loose(part: Node) -> Iterator[Node | str]:
             yield " "
 
 
+def _span(cell: Node, name: str) -> int:
+    text = cell.attrs.get(name) or ""
+    return max(1, min(int(text), 1000)) if re.fullmatch("[0-9]{1,5}", text) else 1
+
+
+def _grid(table: Node) -> Iterator[list[tuple[int, int, Node]]]:
+    """(column, columns taken, cell) for each row; cells that reach down from earlier rows keep their columns."""
+    held: dict[int, tuple[int, int]] = {}
+    for number, row in enumerate(_rows(table)):
+        column, placed = 0, []
+        for cell in row:
+            while column in held and held[column][1] > number:
+                column = held[column][0]
+            width, rows = _span(cell, "colspan"), _span(cell, "rowspan")
+            placed.append((column, width, cell))
+            if rows > 1 and column < WIDEST:
+                held[column] = (column + width, number + rows)
+            column += width
+        yield placed
+
+
 def _table(table: Node, out: _Lines) -> None:
-    """Captions and stray text first, then one line per row (more for cells with several lines), columns aligned."""
+    """Captions and stray text first, then one line per row (more for cells with several lines), columns aligned.
+
+    Cells wider than ``WIDEST`` reach over what follows them.  A table that would be mostly
+    padding is not aligned, so the text stays in proportion to the page.
+    """
     _render([*_loose(table)], out)
     out.flush()
-    rows = [[render(cell, out.depth) for cell in row] for row in _rows(table)]
-    widths: list[int] = []
-    for row in rows:
-        for k, cell in enumerate(row):
-            widths += [0] * (k + 1 - len(widths))
-            widths[k] = max(widths[k], *map(_width, cell or [""]))
-    for row in rows:
-        for i in range(max((len(cell) for cell in row), default=0)):
-            cells = [cell[i] if i < len(cell) else "" for cell in row]
-            line = "  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths, strict=False)).rstrip(" ")
-            if line:
-                out.line(line)
+    widths: dict[int, int] = {}
+    lines: list[list[tuple[int, str]]] = []
+    for row in _grid(table):
+        first = len(lines)
+        for column, taken, cell in row:
+            shown = render(cell, out.depth)
+            fitting = [w for w in map(_width, shown) if w <= WIDEST] if taken == 1 else []
+            widths[column] = max(widths.get(column, 0), *fitting, 0)
+            lines += [[] for _ in range(first + len(shown) - len(lines))]
+            for line, text in enumerate(shown, first):
+                if text:
+                    lines[line].append((column, text))
+    starts = dict(zip(sorted(widths), accumulate((widths[c] + 2 for c in sorted(widths)), initial=0), strict=False))
+    text_size = sum(len(text.replace(" ", "")) for line in lines for _, text in line)
+    aligned = sum(starts[line[-1][0]] for line in lines if line) <= MOST_PADDING * text_size
+    for line in lines:
+        parts, end = [], 0
+        for column, text in line:
+            gap = max(starts[column] - end if aligned else 0, 2 if parts else 0)
+            parts += [" " * gap, text]
+            end += gap + _width(text)
+        if parts:
+            out.line("".join(parts).rstrip(" "))
 
 
 def _chosen(select: Node) -> list[Node | str]:

@@ -1,5 +1,7 @@
 """Layout of visible text.  All pages are made up for the test."""
 
+import time
+
 import pytest
 
 from relform.llm.html_text import extract_text, visible_text
@@ -57,3 +59,23 @@ def test_table_of_pages(spark):
     assert sorted(map(tuple, got), key=str) == sorted(
         [(1, "u", "a\n\nb", 3)] * 2 + [(2, None, "", 0), (None, "v", "", 0)], key=str)
     assert extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_spans_keep_columns():
+    page = ("<table><tr><th>name<th>first<th>last<tr><td colspan=2>ab<td>c<tr><td rowspan=2>down<td>1<td>2"
+            "<tr><td>3<td>4<tr><td>5<td>6<td>7</table>")
+    assert visible_text(page).split("\n") == [
+        "name  first  last", "ab           c", "down  1      2", "      3      4", "5     6      7"]
+
+
+@pytest.mark.parametrize("page", [
+    "<table><tr><td>" + "x" * 20_000 + "<td>a</tr>" + "<tr><td>b<td>c</tr>" * 3000 + "</table>",
+    "<table><tr>" + "<td>" * 5000 + "<td>" + "a<br>" * 5000 + "</table>",
+    "<table>" + "<tr><td colspan=1000 rowspan=60000>a" * 2000 + "</table>",
+    "<b><i>" * 8000 + "<p>word" * 8000,
+    "<table><tr><td>wide cell<td>" * 40 + "x",
+])
+def test_output_and_time_follow_the_page(page):
+    started = time.process_time()
+    assert len(visible_text(page)) < 20 * len(page)
+    assert time.process_time() - started < 10
