@@ -296,6 +296,37 @@ def resolve_manual_credits(spark: SparkSession, data_dir: str, out_dir: str | No
     return matched
 
 
+def merge_people(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """People whose names are equal without regard to case and accents become one, with all their credits.
+
+    The one with the most credits keeps its id and name, of equal ones the smallest id.
+    Credits that become equal are one, with the earliest billing position.
+    """
+    credits = union_all([tables[b].select("id_persona") for b in ("titulo_directores", "titulo_actores")])
+    people = tables["personas"].join(credits.groupBy("id_persona").agg(F.count("*").alias("n")), "id_persona", "left")
+    people = materialize(people.select(
+        "id_persona", F.coalesce("n", F.lit(0)).alias("n"), simplified_name(F.col("nombre_completo")).alias("simple")))
+    kept = people.groupBy("simple").agg(F.min(F.struct((-F.col("n")).alias("rank"), "id_persona"))["id_persona"].alias("new_id"))
+    moved = materialize(people.join(kept, "simple").where("id_persona != new_id").select(
+        F.col("id_persona").alias("old_id"), "new_id"))
+    directors, cast = (cascade_update(tables[b], "id_persona", moved) for b in ("titulo_directores", "titulo_actores"))
+    return {
+        **tables,
+        "personas": tables["personas"].join(moved, F.col("id_persona") == F.col("old_id"), "left_anti"),
+        "titulo_directores": directors.select("id_titulo", "id_persona").distinct(),
+        "titulo_actores": cast.groupBy("id_titulo", "id_persona").agg(F.min("orden_credito").alias("orden_credito")),
+    }
+
+
+def store_merged_people(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Store people and credits after ``merge_people``; all credits as stored, with their role and the person's name."""
+    stored = store_edited(merge_people(tables), ("personas", "titulo_directores", "titulo_actores"), out_dir)
+    directors = stored["titulo_directores"].select(F.lit("director").alias("role"), "*", F.lit(None).cast("int").alias("orden_credito"))
+    links = directors.unionByName(stored["titulo_actores"].select(F.lit("cast").alias("role"), "*"))
+    return links.join(stored["personas"], "id_persona").select(
+        "role", "id_titulo", "id_persona", "nombre_completo", "orden_credito")
+
+
 # ---------------------------------------------------------------- profiling
 
 def detect_multivalued(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
