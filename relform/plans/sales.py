@@ -95,6 +95,12 @@ def kept_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("customer_id").isNotNull())
 
 
+def lines_without_customer(raw: DataFrame) -> DataFrame:
+    """The raw lines that no table takes, one per ``src_line``, with their text as delivered."""
+    customer = parse_integer_trunc(strip_ws(null_na_tokens("customer_id")))
+    return distinct_lines(raw.where(customer.isNull()))
+
+
 def build_countries(kept: DataFrame) -> DataFrame:
     return dim_sorted(kept, "country", "country_id", "country_name")
 

@@ -91,13 +91,24 @@ def write_version(tables: Mapping[str, DataFrame], root: str, version: str, orde
             tables[name].write.mode("overwrite").parquet(f"{version_dir(root, version)}/{name}")
 
 
-def append_tables(spark: SparkSession, root: str, added: Mapping[str, DataFrame | Rewrite]) -> None:
-    """Add rows to a growing store, or rewrite parts of its tables: all of it counts once it is written, or nothing."""
+def append_tables(
+    spark: SparkSession,
+    root: str,
+    added: Mapping[str, DataFrame | Rewrite],
+    report: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
+) -> None:
+    """Add rows to a growing store, or rewrite parts of its tables: all of it counts once it is written, or nothing.
+
+    ``report`` makes further tables, such as a log, from the ones just written; they count together with them.
+    """
     version = new_version()
     rewritten = {name: change for name, change in added.items() if isinstance(change, Rewrite)}
     whole = {name: change.rows.withColumn(_VERSION, F.lit(version)).repartition(_PART).sortWithinPartitions(_PART)
              for name, change in rewritten.items()}
     write_version({**added, **whole}, root, version, list(added))
+    if report is not None:
+        further = report(read_version(spark, root, version, list(added)))
+        write_version(further, root, version, list(further))
     publish(spark, root, version, [(name, part) for name, change in rewritten.items() for part in change.parts])
 
 
