@@ -7,10 +7,15 @@ contributes one contiguous slice of the table, and a signature is the minimum ov
 those slices.
 
 Signatures only propose candidates.  Documents that agree on a band meet in the
-group of the band's smallest document; inside a group all similarities are computed
-on the full shingle sets, and only links to the smallest member of each connected
-part are returned, never all pairs.  Groups above a size are split into blocks that
-are compared two at a time, so no task receives an unbounded group.
+group of the band's smallest document, its leader; inside a group similarities are
+computed on the full shingle sets, and only links to the smallest member of each
+connected part are returned, never all pairs.
+
+Groups above a size are split into blocks, so no task receives an unbounded group.
+Every block first compares its members with the leader and each other.  Only members
+that nothing connects with the leader are then compared with the other blocks: two
+that are both connected with it need no comparison.  A large group of near copies of
+one text thus costs one pass over its members.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.components import connected_components
@@ -63,8 +68,9 @@ def band_keys(signature_: np.ndarray, rows: int) -> np.ndarray:
 def _links_of_group(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
     """Smallest linked index for each set, over links of sets on different sides (or all, if one side).
 
-    Every set is compared with every other through one table of shingle numbers, so
-    the cost is one pass over the group's shingles per set.
+    A set is compared with all others through one table of shingle numbers, at the cost
+    of one pass over the group's shingles.  With one side, sets already connected with the
+    first need no pass of their own: whatever they link to is connected too or has its own.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -73,7 +79,7 @@ def _links_of_group(sets: list[np.ndarray], sides: np.ndarray, percent: int) ->
     held = np.zeros(len(distinct), np.int64)
     one_side = sides.min() == sides.max()
     for i in range(len(sets)):
-        if not one_side and sides[i] != sides.min():
+        if (i and label[i] == 0) if one_side else sides[i] != sides.min():
             continue
         own = numbers[starts[i] : starts[i] + sizes[i]]
         held[own] = 1
@@ -88,6 +94,11 @@ def _links_of_group(sets: list[np.ndarray], sides: np.ndarray, percent: int) ->
     return label
 
 
+def _blocks() -> Column:
+    """Into how many blocks the members of a group go."""
+    return F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 80,
@@ -106,8 +117,8 @@ def near_duplicates(
     one at 0.8 with 6e-5.
 
     Documents without words, NULL texts included, have no shingles and are linked
-    with nothing; texts below ``width`` words are one shingle.  Rows that repeat an
-    id are judged by their own text each.  Rows with a NULL id are returned with a NULL
+    with nothing; texts below ``width`` words are one shingle.  Ids should be unique:
+    different texts under one id may each take the links of the other.  Rows with a NULL id are returned with a NULL
     component and kept.  Other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
@@ -134,28 +145,39 @@ def near_duplicates(
     banded = classes.select("member", "size", F.explode("keys").alias("key"))
     leaders = banded.groupBy("key").agg(F.min("member").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = materialize(banded.join(leaders, "key").groupBy("leader", "member").agg(F.max("size").alias("size")))
-    blocks = members.groupBy("leader").agg(
-        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))
-    placed = (
-        members.join(blocks, "leader")
-        .withColumn("own", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
-        .withColumn("other", other)
-        .select("leader", "member", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    grouped = placed.join(source.withColumnRenamed("doc_id", "member"), "member")
+    split = materialize(members.groupBy("leader").agg(_blocks().alias("blocks")).where("blocks > 1"))
+    placed = members.join(split, "leader", "left").select("leader", "member", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    own, every = F.pmod(F.xxhash64("member"), "blocks").cast("int"), F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text, width) for text in group["text"]]
-        full = np.array([len(s) > 0 for s in sets], bool)
-        member, sides = group["member"].to_numpy()[full], group["own"].to_numpy()[full]
-        sets = [s for s in sets if len(s)]
-        order = np.argsort(member, kind="stable")
-        label = _links_of_group([sets[k] for k in order], sides[order], percent)
-        linked = pd.DataFrame({"a": member[order], "b": member[order][label]})
-        return linked[linked["a"] != linked["b"]]
-
-    links = grouped.groupBy("leader", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+        order = np.argsort(group["member"].to_numpy(), kind="stable")
+        order = order[[len(sets[k]) > 0 for k in order]]
+        group, sets = group.iloc[order], [sets[k] for k in order]
+        member = group["member"].to_numpy()
+        label = _links_of_group(sets, group["side"].to_numpy(), percent)
+        compared = pd.DataFrame({"leader": group["leader"].to_numpy(), "a": member, "b": member[label],
+                                 "size": [len(s) for s in sets], "blocks": group["blocks"].to_numpy()})
+        return compared[(compared["a"] != compared["b"]) | (compared["blocks"] > 1)]
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return placed.join(source.withColumnRenamed("doc_id", "member"), "member").groupBy("leader", "block", "part").applyInPandas(
+            compare, "leader bigint, a bigint, b bigint, size bigint, blocks bigint")
+
+    # The leader stands in every block of its group, all others in one.
+    inside = materialize(compared(placed.select(
+        "leader", "member", "blocks", F.lit(0).alias("side"), F.lit(0).alias("part"),
+        F.explode(F.when(F.col("member") == F.col("leader"), every).otherwise(F.array(own))).alias("block"))))
+    loose = inside.where("blocks > 1 and b <> leader").select("leader", F.col("a").alias("member"), "size", "blocks")
+    parts = loose.groupBy("leader").agg(_blocks().alias("parts"))
+    part = F.pmod(F.xxhash64("member", F.lit(1)), "parts").cast("int")
+    across = compared(
+        loose.join(parts, "leader").select(
+            "leader", "member", "blocks", F.lit(0).alias("side"), part.alias("part"), F.explode(every).alias("block"))
+        .union(placed.join(parts, "leader").select(
+            "leader", "member", "blocks", F.lit(1).alias("side"),
+            F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("part"), own.alias("block"))))
+    links = inside.union(across).where("a <> b").select("a", "b")
     component = connected_components(links).withColumnRenamed("node", "member")
     of_text = classes.select("same", "member").join(component, "member", "left").select(
         "same", F.coalesce("component", "member").alias("component_id"))

@@ -54,6 +54,21 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == sorted(expected(docs, 85))
 
 
+def test_large_group_that_only_part_of_the_leader_links(spark, monkeypatch):
+    """A chain of versions: neighbours are alike, but most are too far from the first to be linked with it."""
+    monkeypatch.setattr(nd, "BLOCK_DOCUMENTS", 4)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(40):
+        docs.append((i, " ".join(words)))
+        words[rng.randrange(120)] = f"n{i}"
+    docs += [(100 + i, " ".join(["same"] * 5 + [f"w{k}" for k in range(100)] + [f"end{i}"])) for i in range(30)]
+    rng.shuffle(docs)
+    got = nd.near_duplicates(spark.createDataFrame([(i, t, "x", "y") for i, t in docs], SCHEMA), percent=85).collect()
+    assert sorted(map(tuple, got)) == sorted(expected(docs, 85))
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f", None, None)] * 2 + [(None, "a b c d e f", None, None), (2, None, None, None)]
     got = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
