@@ -100,12 +100,18 @@ def load_title_export(spark: SparkSession, path: str, root: str) -> dict[str, Da
     return store.read_appended(spark, root, names)
 
 
-def read_title_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Title rows from headed UTF-8 CSV files with the declared schema; multi-line fields allowed."""
-    return read_csv_typed(spark, path, TITLE_ROWS)
+def read_title_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Title rows from headed UTF-8 CSV files with the declared schema.
+
+    Without ``multi_line``, no field may hold a line break, and large files are read by many tasks.
+    """
+    return read_csv_typed(spark, path, TITLE_ROWS, multi_line)
 
 
-def read_sales_csv_latin1(spark: SparkSession, path: str) -> DataFrame:
-    """Invoice lines from a Latin-1 CSV export: all text, NA tokens to NULL, src_line as bigint."""
+def read_sales_csv_latin1(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Invoice lines from a Latin-1 CSV export: all text, NA tokens to NULL, src_line as bigint.
+
+    ``multi_line`` is as in ``read_title_csv``.
+    """
     text_cols = [f.name for f in INVOICE_ROWS.fields if f.name != "src_line"]
-    return read_text_export(spark, path, text_cols, ["src_line"], encoding=LATIN_1)
+    return read_text_export(spark, path, text_cols, ["src_line"], encoding=LATIN_1, multi_line=multi_line)

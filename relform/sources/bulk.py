@@ -2,9 +2,9 @@
 
 Each file is read by header name (a byte-order mark is dropped), empty fields
 become NULL, values are cast to the table's declared types, and the rows are
-appended to what the store already holds.  All tables land in one new version
-that is published at the end, so either every table becomes visible or none
-does.  A missing file is skipped with a warning.
+appended to what the store already holds, which is neither read nor written again.
+The rows of all tables become visible in one step at the end, or none do.  A missing
+file is skipped with a warning.
 """
 
 from __future__ import annotations
@@ -26,25 +26,20 @@ def bulk_load_ordered(
     schemas: Mapping[str, T.StructType],
     order: Sequence[str],
     root: str,
+    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
-    """Append every CSV to its table in ``order`` and publish the result as one version.
+    """Append every CSV to its table in ``order``; returns all stored tables.
 
-    Returns the tables of the version that is current afterwards.
+    Without ``multi_line``, no field may hold a line break, and large files are read by many tasks.
     """
-    previous = store.read_current(spark, root, order)
-    merged: dict[str, DataFrame] = {}
+    loaded: dict[str, DataFrame] = {}
     for name in order:
         path = csv_paths.get(name)
-        loaded = path and read_if_present(lambda path=path, name=name: read_csv_by_header(spark, path, schemas[name]))
-        if loaded is None:
+        rows = None if path is None else read_if_present(
+            lambda path=path, name=name: read_csv_by_header(spark, path, schemas[name], multi_line))
+        if rows is not None:
+            loaded[name] = rows
+        else:
             warnings.warn(f"no file for table {name}; skipped")
-        if name in previous and loaded is not None:
-            merged[name] = previous[name].unionByName(loaded)
-        elif loaded is not None:
-            merged[name] = loaded
-        elif name in previous:
-            merged[name] = previous[name]
-    version = store.new_version()
-    store.write_version(merged, root, version, order)
-    store.publish(spark, root, version)
-    return store.read_current(spark, root, order)
+    store.append_tables(spark, root, loaded)
+    return store.read_appended(spark, root, order)

@@ -100,12 +100,13 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", multi
     return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Columns matched by header name (any file order), cast to the declared types.
 
     Empty fields are NULL.  Declared columns absent from the file are NULL.
+    ``multi_line`` is as in ``read_csv_typed``.
     """
-    df = read_csv_text(spark, path)
+    df = read_csv_text(spark, path, multi_line=multi_line)
     present = set(df.columns)
     return df.select(*[
         (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -115,13 +116,14 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def read_text_export(
     spark: SparkSession, path: str, text_columns: Sequence[str], long_columns: Sequence[str] = (),
-    encoding: str = LATIN_1, na_tokens: tuple[str, ...] = NA_TOKENS,
+    encoding: str = LATIN_1, na_tokens: tuple[str, ...] = NA_TOKENS, multi_line: bool = True,
 ) -> DataFrame:
     """Read a charset-encoded export with every value as text; NA tokens become NULL.
 
     Other values are kept exactly, spaces included.  ``long_columns`` are cast to bigint.
+    ``multi_line`` is as in ``read_csv_typed``.
     """
-    df = read_csv_text(spark, path, encoding)
+    df = read_csv_text(spark, path, encoding, multi_line)
     cols = [F.col(c).cast("bigint").alias(c) for c in long_columns]
     cols += [null_na_tokens(F.col(c), na_tokens).alias(c) for c in text_columns]
     return df.select(*cols)

@@ -136,19 +136,26 @@ def _parts(spark: SparkSession, root: str, name: str, holders: Mapping[str, Sequ
     return rows.where(reduce(Column.__or__, held)).drop(_VERSION)
 
 
-def read_appended(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Tables of a growing store, over every published append; empty before the first one.
+def _grown(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """The rows under all paths that exist, or None if none does."""
+    rows = read_if_present(lambda: spark.read.parquet(*paths))
+    if rows is None and len(paths) > 1:
+        held = [path for path in paths if _grown(spark, [path]) is not None]
+        rows = spark.read.parquet(*held) if held else None
+    return rows
 
-    Every append must hold all of ``names`` or leave out the same ones, except tables in parts.
-    """
+
+def read_appended(spark: SparkSession, root: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables of a growing store, over every published append; those that no append holds are left out."""
     versions, parts = _published(spark, root)
     if not versions:
         return {}
-    return {
+    tables = {
         name: _parts(spark, root, name, parts[name]).drop(_PART) if name in parts
-        else spark.read.parquet(*(f"{version_dir(root, v)}/{name}" for v in versions))
+        else _grown(spark, [f"{version_dir(root, v)}/{name}" for v in versions])
         for name in names
     }
+    return {name: table for name, table in tables.items() if table is not None}
 
 
 def replace_rows(root: str, name: str, keys: DataFrame, rows: DataFrame, part: Column) -> Rewrite:
