@@ -169,16 +169,17 @@ def near_duplicates(
         "leader", "member", "blocks", F.lit(0).alias("side"), F.lit(0).alias("part"),
         F.explode(F.when(F.col("member") == F.col("leader"), every).otherwise(F.array(own))).alias("block"))))
     loose = inside.where("blocks > 1 and b <> leader").select("leader", F.col("a").alias("member"), "size", "blocks")
-    parts = loose.groupBy("leader").agg(_blocks().alias("parts"))
-    part = F.pmod(F.xxhash64("member", F.lit(1)), "parts").cast("int")
-    across = compared(
-        loose.join(parts, "leader").select(
-            "leader", "member", "blocks", F.lit(0).alias("side"), part.alias("part"), F.explode(every).alias("block"))
-        .union(placed.join(parts, "leader").select(
-            "leader", "member", "blocks", F.lit(1).alias("side"),
-            F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("part"), own.alias("block"))))
-    links = inside.union(across).where("a <> b").select("a", "b")
-    component = connected_components(links).withColumnRenamed("node", "member")
+    links = inside
+    if not loose.isEmpty():  # else the texts need no second shuffle
+        parts = loose.groupBy("leader").agg(_blocks().alias("parts"))
+        part = F.pmod(F.xxhash64("member", F.lit(1)), "parts").cast("int")
+        links = inside.union(compared(
+            loose.join(parts, "leader").select(
+                "leader", "member", "blocks", F.lit(0).alias("side"), part.alias("part"), F.explode(every).alias("block"))
+            .union(placed.join(parts, "leader").select(
+                "leader", "member", "blocks", F.lit(1).alias("side"),
+                F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))).alias("part"), own.alias("block")))))
+    component = connected_components(links.where("a <> b")).withColumnRenamed("node", "member")
     of_text = classes.select("same", "member").join(component, "member", "left").select(
         "same", F.coalesce("component", "member").alias("component_id"))
     return (
