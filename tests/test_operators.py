@@ -11,6 +11,7 @@ from relform.operators.keys import append_new_values, dim_first_seen, dim_sorted
 from relform.operators.profile import candidate_keys, functional_dependencies, list_columns
 from relform.operators.relations import bridge_ordinal, bridge_primary, explode_positions
 from relform.functions.text import split_items
+from relform.plans.catalog import build_catalog
 
 
 def test_with_row_ids_matches_a_global_order(spark):
@@ -162,3 +163,24 @@ def test_with_row_ids_scalar_start(spark):
     df = spark.createDataFrame([(i,) for i in (5, 3, 9)], "k long")
     got = sorted(tuple(r) for r in with_row_ids(df, ["k"], "id", start=F.lit(41)).collect())
     assert got == [(3, 41), (5, 42), (9, 43)]
+
+
+def test_rows_that_share_a_value_stay_spread_when_it_is_looked_up(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}  # as if Spark took every table for a large one
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(4000).select(
+        F.col("id").alias("src_line"), F.concat(F.lit("s"), "id").alias("show_id"), F.lit("Movie").alias("type"),
+        F.lit("TV-MA").alias("rating"), F.lit("Spain").alias("country"),
+        *[F.lit(None).cast("string").alias(c) for c in ("title", "director", "cast", "date_added", "duration", "listed_in", "description")],
+        F.lit(2020).alias("release_year"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        tables = build_catalog(rows)
+        found = tables["titulos"].where("id_tipo = 1 and id_clasificacion = 1")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
