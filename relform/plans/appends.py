@@ -24,7 +24,14 @@ from relform.operators.keys import new_values, with_row_ids
 from relform.operators.relations import fk_lookup, scalar_lookup, union_all
 from relform.plans.catalog import CATALOG_TABLES, build_bridges, clean_rows, keyed_rows
 from relform.plans.catalog import build_titles as _titles_from_base
-from relform.plans.sales import TABLE_COLUMNS, build_sales_tables, kept_lines, typed_lines
+from relform.plans.sales import (
+    TABLE_COLUMNS,
+    build_countries as build_sales_countries,
+    build_customers,
+    build_invoices,
+    kept_lines,
+    typed_lines,
+)
 from relform.plans.encounters import PATIENT_COLUMNS
 from relform.functions.labels import RATING_FALLBACK, RATING_LABELS, label_lookup, type_label
 from relform.runtime import materialize, scratch_dir
@@ -78,22 +85,32 @@ def description_lines(kept: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines")))
 
 
+def numbered_items(kept: DataFrame, start: int = 1) -> dict[str, DataFrame]:
+    """The invoice items of kept lines and each item's source line, numbered and sorted once for both."""
+    columns = [c for c in TABLE_COLUMNS["invoice_items"] if c != "item_id"]
+    items = with_row_ids(kept.select("src_line", *columns), ["src_line"], "item_id", start=start)
+    return {"invoice_items": items.select("item_id", *columns), "item_lines": items.select("item_id", "src_line")}
+
+
 def sales_state(root: str, raw_batch: DataFrame) -> dict[str, DataFrame | Rewrite]:
     """Normalize a first batch; the state also keeps each item's source line and the counts of descriptions."""
     kept = materialize(kept_lines(typed_lines(raw_batch)))
-    tables = build_sales_tables(kept, stored=True)
-    items = with_row_ids(kept, ["src_line"], "item_id")
-    tables["invoice_items"] = items.select(*TABLE_COLUMNS["invoice_items"])
-    tables["item_lines"] = items.select("item_id", "src_line")
-    tables["description_lines"] = description_lines(kept)
-    tables = {k: materialize(v) for k, v in tables.items() if k != "products"}
-    return {**tables, "products": described_products(root, None, tables["description_lines"])}
+    countries = build_sales_countries(kept)
+    lines = description_lines(kept)
+    return {
+        "countries": countries,
+        "customers": build_customers(kept, countries),
+        "products": described_products(root, None, lines),
+        "invoices": build_invoices(kept),
+        **numbered_items(kept),
+        "description_lines": lines,
+    }
 
 
 def new_sales_rows(root: str, state: dict[str, DataFrame], raw_batch: DataFrame) -> dict[str, DataFrame | Rewrite]:
     """The rows that a later batch of raw lines adds to each table, parents first."""
-    kept = materialize(
-        kept_lines(typed_lines(raw_batch)).join(state["item_lines"].select("src_line"), "src_line", "left_anti"))
+    unseen = raw_batch.join(state["item_lines"].select("src_line"), "src_line", "left_anti")
+    kept = materialize(kept_lines(typed_lines(unseen)))
     countries = new_values(
         state["countries"], kept.where(F.col("country").isNotNull()).select(F.col("country").alias("country_name")).distinct(),
         "country_id", "country_name",
@@ -111,15 +128,13 @@ def new_sales_rows(root: str, state: dict[str, DataFrame], raw_batch: DataFrame)
         kept.where(F.col("invoice_no").isNotNull()).join(state["invoices"].select("invoice_no"), "invoice_no", "left_anti"),
         ["invoice_no"], "src_line", ["customer_id", "invoice_date"],
     )
-    items = with_row_ids(kept, ["src_line"], "item_id", start=_max_id(state["invoice_items"], "item_id") + 1)
     return {
         "countries": countries,
         "customers": customers.select(*TABLE_COLUMNS["customers"]),
         "products": described_products(root, state["products"], counts),
         "invoices": new_invoices.select(
             "invoice_no", "customer_id", F.date_format("invoice_date", "yyyy-MM-dd HH:mm:ss").alias("invoice_date")),
-        "invoice_items": items.select(*TABLE_COLUMNS["invoice_items"]),
-        "item_lines": items.select("item_id", "src_line"),
+        **numbered_items(kept, start=_max_id(state["invoice_items"], "item_id") + 1),
         "description_lines": lines,
     }
 

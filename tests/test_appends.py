@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from relform.operators.keys import with_row_ids
 from relform.plans import appends, sales
 from relform.sources import store
 from relform.sources.tables import INVOICE_ROWS, read_table
@@ -89,3 +90,19 @@ def test_products_do_not_depend_on_the_cut(spark, odd, tmp_path, share):
     for batch in (raw.where(F.col("src_line") <= cut), raw.where(F.col("src_line") > cut)):
         tables = appends.append_sales(str(tmp_path), batch)
     assert sorted(map(str, tables["products"].collect())) == sorted(map(str, sales.sales_products(spark, odd).collect()))
+
+
+def test_an_append_of_sales_numbers_its_items_once(spark, tmp_path, monkeypatch):
+    numbered = []
+
+    def counted(df, order_by, id_col, start=1):
+        numbered.append(id_col)
+        return with_row_ids(df, order_by, id_col, start)
+
+    monkeypatch.setattr(appends, "with_row_ids", counted)
+    monkeypatch.setattr(sales, "with_row_ids", counted)
+    raw = spark.createDataFrame(FIRST + SECOND, INVOICE_ROWS)
+    items = appends.append_sales(str(tmp_path), raw)["invoice_items"]
+    assert numbered.count("item_id") == 1
+    assert sorted((r["item_id"], r["stock_code"], r["quantity"]) for r in items.collect()) == [
+        (1, "A1", 6), (2, "B2", 1), (3, "B2", 2), (4, "C3", 3)]
